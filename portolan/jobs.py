@@ -18,6 +18,7 @@ from portolan.plans import analysis, dimensions, staging
 from portolan.plans.bridge import bridge_country_temperature as _bridge
 from portolan.plans.star import Star
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
+from portolan.session import new_work_dir
 from portolan.sources.tables import Sources
 
 # Sources profiled as raw inputs.
@@ -267,3 +268,28 @@ def arrivals_nullity_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     """Share of present arrivals values per extract month and column."""
     arrivals = Sources(spark, source_dir).arrivals
     return profile.nullity_by_band(arrivals, F.col("i94mon").try_cast("int"), "i94mon")
+
+
+# --- stored warehouse ---------------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage, build, store and check the ten star tables; rows stored per table."""
+    from portolan.plans import warehouse
+
+    return warehouse.build_warehouse(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
+
+
+def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the star, then run every check over the stored tables."""
+    from portolan.plans import warehouse
+
+    stored = warehouse.store_star(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
+    return warehouse.check_warehouse(stored.tables, stored.staged_arrivals)
+
+
+def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the star, then compare stored columns and types with the declared ones."""
+    from portolan.plans import warehouse
+
+    stored = warehouse.store_star(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
+    return warehouse.check_columns(stored.tables)
