@@ -57,9 +57,17 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _unsigned_zero(df: DataFrame, name: str) -> Column:
+    """The column with -0.0 written as 0.0, so equal numbers print alike."""
+    col = df[name]
+    if is_float_field(df.schema[name]):
+        return F.when(col == 0, F.lit(0.0).cast(df.schema[name].dataType)).otherwise(col)
+    return col
+
+
 def _as_text(df: DataFrame, name: str) -> Column:
     """Present values as text (NULL when missing), for shared value counting."""
-    return F.when(is_present(df, name), df[name].cast("string"))
+    return F.when(is_present(df, name), _unsigned_zero(df, name).cast("string"))
 
 
 def value_counts(df: DataFrame) -> DataFrame:
@@ -166,36 +174,41 @@ def plain_decimal(col: Column) -> Column:
     return F.when(text.rlike(sci), expanded).otherwise(text)
 
 
-def _sample_text(df: DataFrame, f: T.StructField) -> Column:
-    if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-        return plain_decimal(df[f.name].cast("double"))
-    return df[f.name].cast("string")
-
-
 def profile_samples(df: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` smallest distinct present values of every column, ordered by the
-    column's own type (numbers numerically, text by code point): column_name, rank, value."""
+    column's own type (numbers numerically, text by code point): column_name, rank, value.
+
+    Values are formatted as text only after the cut to ``n`` per column: integers as plain
+    digits, floats as the shortest plain decimal, text unchanged."""
     cells = []
     for f in df.schema.fields:
-        numeric = isinstance(f.dataType, _NUMERIC)
+        is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
+        is_integral = isinstance(f.dataType, _NUMERIC) and not is_float
+        value = _unsigned_zero(df, f.name)
         cells.append(
             F.when(
                 is_present(df, f.name),
                 F.struct(
                     F.lit(f.name).alias("column_name"),
-                    (df[f.name].cast("double") if numeric else F.lit(None).cast("double")).alias("num"),
-                    (F.lit(None).cast("string") if numeric else df[f.name].cast("string")).alias("txt"),
-                    _sample_text(df, f).alias("value"),
+                    F.lit("f" if is_float else "i" if is_integral else "s").alias("kind"),
+                    (value.cast("double") if is_float else F.lit(None).cast("double")).alias("num"),
+                    (value.cast("decimal(38,0)") if is_integral else F.lit(None).cast("decimal(38,0)")).alias("lng"),
+                    (F.lit(None).cast("string") if is_float or is_integral else value.cast("string")).alias("txt"),
                 ),
             )
         )
     stacked = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull()).select("cell.*")
-    distinct = stacked.groupBy("column_name", "num", "txt").agg(F.first("value").alias("value"))
-    ranked = distinct.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("column_name").orderBy(F.col("num").asc_nulls_last(), F.col("txt").asc_nulls_last())),
+    distinct = stacked.distinct()
+    order = Window.partitionBy("column_name").orderBy(
+        F.col("num").asc_nulls_last(), F.col("lng").asc_nulls_last(), F.col("txt").asc_nulls_last()
+    )
+    top = distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    text = (
+        F.when(F.col("kind") == "f", plain_decimal(F.col("num")))
+        .when(F.col("kind") == "i", F.col("lng").cast("string"))
+        .otherwise(F.col("txt"))
     )
-    return ranked.where(F.col("rank") <= n).select("column_name", F.col("rank").cast("int"), "value")
+    return top.select("column_name", F.col("rank").cast("int"), text.alias("value"))
 
 
 def nullity_by_band(df: DataFrame, band: Column, band_name: str) -> DataFrame:
