@@ -20,7 +20,7 @@ from portolan.operators.clean import sparse_columns_of
 from portolan.operators.lookup import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from portolan.plans import bridge as bridge_plan
 from portolan.plans import dimensions as dims
-from portolan.plans.fact import Lookups, fact_immigration
+from portolan.plans.fact import LOOKUP_NAMES, Lookups, fact_immigration
 from portolan.plans.staging import stage_airports, stage_arrivals, stage_demographics, stage_temperatures
 from portolan.session import new_work_dir, table_path
 from portolan.sources.tables import Sources
@@ -128,10 +128,23 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The fact, with each lookup broadcast once its size is proven: by Catalyst's
+        estimate where that bound is tight enough, else by a count. Growing dimensions share
+        one pass of approximate counts; the other lookups (a full outer join's estimate is
+        the product of its sides) are cached and counted exactly."""
         lookups = self.lookups()
-        coarse = any(
-            estimated_bytes(getattr(lookups.narrowed(), name)) > DEFAULT_BROADCAST_BYTES
-            for name in ("migrant", "status", "visa", "time")
-        )
-        counts = self.arrival_member_counts() if coarse else None
+        narrow = lookups.narrowed()
+        coarse = [n for n in LOOKUP_NAMES if estimated_bytes(getattr(narrow, n)) > DEFAULT_BROADCAST_BYTES]
+        counts: dict[str, int] = {}
+        if any(n in GROWING_LOOKUPS for n in coarse):
+            counts.update(self.arrival_member_counts())
+        for name in coarse:
+            if name not in GROWING_LOOKUPS:
+                cached = getattr(lookups, name).cache()
+                setattr(lookups, name, cached)
+                counts[name] = cached.count()
         return fact_immigration(self.staged_arrivals, lookups.checked(counts))
+
+
+# Lookups drawn from staged arrivals, counted together in one pass when needed.
+GROWING_LOOKUPS = ("migrant", "status", "visa", "time")
