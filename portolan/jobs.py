@@ -96,6 +96,12 @@ def code_validity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.code_validity_report(staging.stage_arrivals(sources.arrivals), _load_code_lists(sources.label_lines))
 
 
+def arrivals_by_port_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals per port of entry and travel mode, with decoded labels."""
+    sources = Sources(spark, source_dir)
+    return analysis.arrivals_by_port_and_mode(staging.stage_arrivals(sources.arrivals), _load_code_lists(sources.label_lines))
+
+
 # --- code lists -----------------------------------------------------------------------------
 
 def load_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -200,3 +200,14 @@ def country_lookup_from_labels(code_lists: DataFrame) -> DataFrame:
     """Residence-code lookup from the country list's usable entries."""
     usable = usable_codes(code_lists, "i94cntyl")
     return usable.select(F.col("code").try_cast("bigint").alias("country_code"), F.col("label").alias("country"))
+
+
+def arrivals_by_port_and_mode(staged: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Arrivals per port of entry and travel mode, with both codes' labels. Rows are
+    counted per code pair first (map-side partial aggregation absorbs a port holding a
+    large share of arrivals), and only the small result is labelled."""
+    counts = staged.groupBy("i94port", "i94mode").agg(F.count(F.lit(1)).cast("bigint").alias("arrivals"))
+    labelled = decode_codes(
+        counts, code_lists, [CodedColumn("i94port", "i94prtl", "port"), CodedColumn("i94mode", "i94model", "mode")]
+    )
+    return labelled.select("i94port", "port", "i94mode", "mode", "arrivals")

@@ -187,3 +187,18 @@ def test_stay_length_quantiles_within_rank_tolerance(spark, sf001):
             first = values.index(answer) + 1
             last = n - values[::-1].index(answer)
             assert first - 0.01 * n <= target <= last + 0.01 * n
+
+
+def test_arrivals_by_port_and_mode(spark, sf001, code_lists):
+    con = _con(sf001)
+    _lists_view(con, code_lists)
+    sql = f"""
+    SELECT s.i94port, p.label, s.i94mode, m.label, count(*)
+    FROM ({ref.STAGED_ARRIVALS_SQL}) s
+    LEFT JOIN lists p ON p.list_name = 'i94prtl' AND p.code = s.i94port
+    LEFT JOIN lists m ON m.list_name = 'i94model' AND m.code = CAST(s.i94mode AS VARCHAR)
+    GROUP BY ALL
+    """
+    want = sorted(con.execute(sql).fetchall(), key=str)
+    got = sorted((tuple(r) for r in jobs.arrivals_by_port_and_mode(spark, sf001).collect()), key=str)
+    assert got == want
