@@ -46,3 +46,11 @@ CASES = {
 def test_job_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+    """The same over the small tables seeded with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    odd = f"{data_dir}/odd"
+    assert_same_rows(job(spark, odd), odd, sql)
