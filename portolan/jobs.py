@@ -33,26 +33,30 @@ def _staged_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def climate_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per home country and destination state with climate and demographics."""
-    star = Star(Sources(spark, source_dir))
-    return analysis.climate_by_destination(star.fact, star.bridge, star.state_city)
+    star = Star(Sources(spark, source_dir), cleaned=("arrivals", "temperatures", "demographics"))
+    fact = star.fact_resolving(("bridge", "state"))
+    return analysis.climate_by_destination(fact, star.bridge, star.state_city)
 
 
 def climate_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per visa category, correlation of home temperature with destination foreign-born share."""
-    star = Star(Sources(spark, source_dir))
-    return analysis.climate_correlation(star.fact, star.visa, star.bridge, star.state_city)
+    star = Star(Sources(spark, source_dir), cleaned=("arrivals", "temperatures", "demographics"))
+    fact = star.fact_resolving(("bridge", "visa", "state"))
+    return analysis.climate_correlation(fact, star.visa, star.bridge, star.state_city)
 
 
 def arrival_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per calendar year, month and visa category."""
-    star = Star(Sources(spark, source_dir))
-    return analysis.arrival_trends(star.fact, star.time, star.visa)
+    star = Star(Sources(spark, source_dir), cleaned=("arrivals", "temperatures", "demographics"))
+    fact = star.fact_resolving(("visa", "time"))
+    return analysis.arrival_trends(fact, star.time, star.visa)
 
 
 def star_example_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals joined to country, temperature, migrant, state and visa through the fact."""
-    star = Star(Sources(spark, source_dir))
-    return analysis.star_example_query(star.fact, star.country, star.temperature, star.migrant, star.state, star.visa)
+    star = Star(Sources(spark, source_dir), cleaned=("arrivals", "temperatures", "demographics"))
+    fact = star.fact_resolving(("bridge", "migrant", "visa", "state"))
+    return analysis.star_example_query(fact, star.country, star.temperature, star.migrant, star.state, star.visa)
 
 
 # --- staged arrivals questions ------------------------------------------------------------

@@ -38,6 +38,8 @@ class Star:
 
     sources: Sources
     work_dir: str | None = None
+    # Raw sources that need cleaning for the tables this star will be asked for.
+    cleaned: tuple[str, ...] = ("arrivals", "temperatures", "demographics", "airports")
 
     def __post_init__(self):
         if self.work_dir is None:
@@ -46,8 +48,7 @@ class Star:
     @cached_property
     def sparse(self) -> dict[str, list[str]]:
         """Sparse columns of the four cleaned sources, decided in one Spark job."""
-        names = ("arrivals", "temperatures", "demographics", "airports")
-        return sparse_columns_of({name: self.sources.table(name) for name in names})
+        return sparse_columns_of({name: self.sources.table(name) for name in self.cleaned})
 
     @cached_property
     def staged_arrivals(self) -> DataFrame:
@@ -106,11 +107,9 @@ class Star:
     def bridge(self) -> DataFrame:
         return bridge_plan.bridge_country_temperature(self.country, self.temperature)
 
-    def lookups(self) -> Lookups:
-        return Lookups(
-            airport=self.airport, bridge=self.bridge, migrant=self.migrant, status=self.status,
-            visa=self.visa, state=self.state, time=self.time,
-        )
+    def lookups(self, names: tuple[str, ...] = LOOKUP_NAMES) -> Lookups:
+        """The lookups named; the others are None and are not joined."""
+        return Lookups(**{name: getattr(self, name) if name in names else None for name in LOOKUP_NAMES})
 
     def arrival_member_counts(self) -> dict[str, int]:
         """Approximate member counts of the dimensions drawn from staged arrivals, from one
@@ -128,13 +127,20 @@ class Star:
 
     @cached_property
     def fact(self) -> DataFrame:
-        """The fact, with each lookup broadcast once its size is proven: by Catalyst's
-        estimate where that bound is tight enough, else by a count. Growing dimensions share
-        one pass of approximate counts; the other lookups (a full outer join's estimate is
-        the product of its sides) are cached and counted exactly."""
-        lookups = self.lookups()
+        return self.fact_resolving()
+
+    def fact_resolving(self, only: tuple[str, ...] | None = None) -> DataFrame:
+        """The fact, resolving all lookups or those named in ``only`` plus the lookups whose
+        keys may repeat (the bridge and the state lookup), since those can repeat fact rows
+        and so change counts. Each lookup is
+        broadcast once its size is proven: by Catalyst's estimate where that bound is tight
+        enough, else by a count. Growing dimensions share one pass of approximate counts;
+        the other lookups (a full outer join's estimate is the product of its sides) are
+        cached and counted exactly."""
+        names = LOOKUP_NAMES if only is None else tuple(n for n in LOOKUP_NAMES if n in only or n in ROW_MULTIPLYING)
+        lookups = self.lookups(names)
         narrow = lookups.narrowed()
-        coarse = [n for n in LOOKUP_NAMES if estimated_bytes(getattr(narrow, n)) > DEFAULT_BROADCAST_BYTES]
+        coarse = [n for n in names if estimated_bytes(getattr(narrow, n)) > DEFAULT_BROADCAST_BYTES]
         counts: dict[str, int] = {}
         if any(n in GROWING_LOOKUPS for n in coarse):
             counts.update(self.arrival_member_counts())
@@ -143,8 +149,10 @@ class Star:
                 cached = getattr(lookups, name).cache()
                 setattr(lookups, name, cached)
                 counts[name] = cached.count()
-        return fact_immigration(self.staged_arrivals, lookups.checked(counts))
+        return fact_immigration(self.staged_arrivals, lookups.checked(counts), only=names)
 
 
+# Lookups whose key can repeat, so that joining them can repeat fact rows.
+ROW_MULTIPLYING = ("bridge", "state")
 # Lookups drawn from staged arrivals, counted together in one pass when needed.
 GROWING_LOOKUPS = ("migrant", "status", "visa", "time")

@@ -206,3 +206,40 @@ def test_bridge_keeps_unmatched_sides(spark):
     temps = spark.createDataFrame([(10, "Alpha", 1.0, 0.1), (11, "Beta", 2.0, 0.2)], "temperature_id long, country string, average_temperature double, average_temperature_uncertainty double")
     got = sorted((tuple(r)[:3] for r in bridge_country_temperature(countries, temps).collect()), key=str)
     assert got == sorted([(1, "ALPHA", 10), (2, "BETA, REP.", None), (None, None, 11)], key=str)
+
+
+def test_fact_resolution_edges(spark):
+    from portolan.plans.dimensions import dim_migrant, dim_status, dim_time, dim_visa
+    from portolan.plans.fact import Lookups, fact_immigration
+
+    staged = spark.createDataFrame(
+        [
+            (1, 101, None, 1, "P1", 101, "AA", "A", "F", 1980, None, "G", None, None, 2, "B2", None, 20000),
+            (2, None, None, 1, "P1", 101, "ZZ", "A", "F", 1980, "F", "G", None, None, 2, "B2", None, 20001),
+            (None, 101, None, 1, "P1", 101, "AA", "A", "F", 1980, "F", "G", None, None, 2, "B2", None, 20002),
+            (4, 102, None, 1, "P9", 101, "AA", "A", "F", 1980, "F", "G", None, None, 2, "B2", None, 20003),
+        ],
+        "cicid long, i94res int, depdate int, i94mode int, i94port string, i94cit int, i94addr string, airline string, "
+        "fltno string, biryear int, gender string, entdepa string, entdepd string, matflag string, i94visa int, "
+        "visatype string, visapost string, arrdate int",
+    )
+    bridge = spark.createDataFrame(
+        [(101, "ALPHA", 7, 1.0, 0.1), (102, "BETA", 8, 2.0, 0.2), (102, "BETA", 9, 3.0, 0.3), (None, None, 10, 4.0, 0.4)],
+        "country_code long, country string, temperature_id long, average_temperature double, average_temperature_uncertainty double",
+    )
+    lookups = Lookups(
+        airport=spark.createDataFrame([("P1",)], "ident string"),
+        bridge=bridge,
+        migrant=dim_migrant(staged),
+        status=dim_status(staged),
+        visa=dim_visa(staged),
+        state=spark.createDataFrame([("AA",)], "state_code string"),
+        time=dim_time(staged),
+    )
+    rows = {r.cicid: r for r in fact_immigration(staged, lookups.checked()).collect()}
+    assert sorted(rows) == [1, 2, 4]
+    assert rows[1].migrant_id is not None and rows[1].state_code == "AA" and rows[1].temperature_id == 7
+    assert rows[2].state_code is None and rows[2].i94addr == "ZZ" and rows[2].country_code is None
+    assert rows[4].ident is None
+    fact = fact_immigration(staged, lookups.checked())
+    assert fact.where("cicid = 4").count() == 2
