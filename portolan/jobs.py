@@ -19,7 +19,7 @@ from portolan.plans.bridge import bridge_country_temperature as _bridge
 from portolan.plans.star import Star
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
 from portolan.session import new_work_dir
-from portolan.sources.tables import Sources
+from portolan.sources.tables import RAW_TABLES, Sources
 
 # Sources profiled as raw inputs.
 PROFILED_SOURCES = ("arrivals", "temperatures", "demographics", "airports")
@@ -246,8 +246,6 @@ def fact_immigration(spark: SparkSession, source_dir: str) -> DataFrame:
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, column count and column names and types of every raw table."""
     sources = Sources(spark, source_dir)
-    from portolan.sources.tables import RAW_TABLES
-
     return profile.profile_schema({name: sources.table(name) for name in RAW_TABLES})
 
 

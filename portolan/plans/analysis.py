@@ -183,8 +183,7 @@ def arrivals_decoded(staged: DataFrame, code_lists: DataFrame) -> DataFrame:
 def code_validity_report(staged: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Arrivals per coded column and class of code: valid, invalid, collapsed, unassigned,
     unlisted or missing."""
-    coded = staged.select(*[F.col(c.column).alias(f"__raw_{c.column}") for c in CLASSIFIED_COLUMNS if True])
-    coded = coded.select(*[F.col(f"__raw_{c.column}").alias(c.column) for c in CLASSIFIED_COLUMNS])
+    coded = staged.select(*[c.column for c in CLASSIFIED_COLUMNS])
     classes = classify_codes(coded, code_lists, [CodedColumn(c.column, c.list_name, f"__class_{c.column}") for c in CLASSIFIED_COLUMNS])
     stacked = classes.select(
         F.explode(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from portolan.functions.dates import date_parts, sas_date
 from portolan.functions.keys import member_id
 from portolan.operators.dedupe import first_per_key
+from portolan.operators.relational import drop_incomplete_rows
 
 MIGRANT_COLUMNS = [("migrant_id", "bigint"), ("birth_year", "int"), ("gender", "string")]
 STATUS_COLUMNS = [("status_flag_id", "bigint"), ("arrival_flag", "string"), ("departure_flag", "string"), ("match_flag", "string")]
@@ -85,7 +86,7 @@ def dim_state(demographics: DataFrame, grain: str = "row") -> DataFrame:
         F.sum("foreign_born").cast("bigint").alias("foreign_born"),
         _round_half_up(F.avg("average_household_size")).alias("average_household_size"),
     )
-    return grouped.na.drop("any")
+    return drop_incomplete_rows(grouped)
 
 
 def dim_time(staged: DataFrame) -> DataFrame:

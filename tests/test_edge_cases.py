@@ -243,3 +243,32 @@ def test_fact_resolution_edges(spark):
     assert rows[4].ident is None
     fact = fact_immigration(staged, lookups.checked())
     assert fact.where("cicid = 4").count() == 2
+
+
+def test_relational_helpers(spark):
+    from portolan.operators.relational import (
+        drop_incomplete_rows,
+        filter_not_null,
+        group_mean,
+        group_sum,
+        preview_rows,
+        project_columns,
+        rename_columns,
+    )
+
+    df = spark.createDataFrame([("a", 1, 2.0), ("a", 3, None), ("b", None, 4.0)], "k string, x int, y double")
+    assert project_columns(df, ["y", "k"]).columns == ["y", "k"]
+    assert rename_columns(df, {"x": "count_x"}).columns == ["k", "count_x", "y"]
+    assert filter_not_null(df, "x").count() == 2
+    assert sorted(tuple(r) for r in group_mean(df, ["k"], "x").collect()) == [("a", 2.0), ("b", None)]
+    assert sorted(tuple(r) for r in group_sum(df, ["k"], ["x", "y"]).collect()) == [("a", 4, 2.0), ("b", None, 4.0)]
+    assert drop_incomplete_rows(df).count() == 1
+    assert [tuple(r) for r in preview_rows(df, 2, ["k", "x"]).collect()] == [("a", 1, 2.0), ("a", 3, None)]
+
+
+def test_guarded_udf_gives_null_on_error(spark):
+    from portolan.functions.udf import udf_null_on_error
+
+    to_int = udf_null_on_error(lambda s: int(s), "int")
+    df = spark.createDataFrame([("12",), ("x",), (None,)], "s string")
+    assert [r[0] for r in df.select(to_int("s")).collect()] == [12, None, None]
