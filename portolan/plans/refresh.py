@@ -92,7 +92,9 @@ def append_new_members(staged: DataFrame, root: str) -> dict[str, DataFrame]:
 def refresh_month(sources: Sources, root: str, year: int, month: int) -> None:
     """Load extract (year, month) into the star stored under ``root``."""
     static = ensure_static_lookups(sources, root)
-    staged = stage_arrivals_incremental(extract_rows(sources.arrivals, year, month))
+    # Staged once per load and reused by the four member appends and the fact; a lost
+    # cached block is recomputed from the month's rows.
+    staged = stage_arrivals_incremental(extract_rows(sources.arrivals, year, month)).cache()
     growing = append_new_members(staged, root)
     lookups = Lookups(
         airport=static["airport"], bridge=static["country_temperature_mapping"], migrant=growing["migrant"],
@@ -105,6 +107,7 @@ def refresh_month(sources: Sources, root: str, year: int, month: int) -> None:
         .partitionBy(*EXTRACT)
         .parquet(table_path(root, "immigration"))
     )
+    staged.unpersist()
 
 
 def load_all_months(sources: Sources, root: str) -> list[tuple[int, int]]:
