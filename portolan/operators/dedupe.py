@@ -1,19 +1,19 @@
 """Keep one whole row per key, chosen by a total order so the result does not depend on
 row order or partitioning.
 
-Implemented as a grouped ``min`` over a struct of sort keys and the row itself. It is an
-ordinary aggregate, so Spark reduces each key to one candidate per partition before the
-shuffle: a key holding a large share of the rows costs no more than any other.
+A ``row_number() == 1`` filter over a window partitioned by the key. Spark plans it with a
+partial ``WindowGroupLimit`` ahead of the shuffle, so each partition sends at most one row
+per key: a key holding a large share of the rows costs no more than any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_PICK = "__pick"
+_RANK = "__first_rank"
 
 
 def first_per_key(
@@ -23,13 +23,8 @@ def first_per_key(
     descending: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``keys``: the first by ``order``, each ascending with NULL last, except
-    the numeric columns named in ``descending``, which sort highest first (NULL still last).
-    The chosen row is copied whole and keeps the input's column order."""
-    sort_fields = []
-    for i, name in enumerate(order):
-        col = F.col(name)
-        value = -col if name in descending else col
-        sort_fields.append(F.struct(col.isNull().alias("n"), value.alias("v")).alias(f"k{i}"))
-    row = F.struct(*[F.col(c) for c in df.columns]).alias("row")
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*sort_fields, row)).alias(_PICK))
-    return picked.select(*[F.col(f"{_PICK}.row.{c}").alias(c) for c in df.columns])
+    the columns named in ``descending``, which sort highest first (NULL still last). The
+    chosen row is copied whole and keeps the input's column order."""
+    sort = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_last() for c in order]
+    ranked = df.withColumn(_RANK, F.row_number().over(Window.partitionBy(*keys).orderBy(*sort)))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)
