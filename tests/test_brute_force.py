@@ -1,5 +1,6 @@
 """Jobs without reference SQL, checked against straightforward single-machine versions
-computed in the test over the sf0.01 tables."""
+computed in the test, over the sf0.01 tables and over the small tables seeded with NULLs,
+repeated rows and repeated keys."""
 
 from __future__ import annotations
 
@@ -34,6 +35,11 @@ def parse_code_lists(lines: list[str]) -> list[tuple[str, str, str]]:
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_dir):
+    return f"{data_dir}/{request.param}"
+
+
 @pytest.fixture(scope="module")
 def code_lists(sf001):
     lines = [r[0] for r in _con(sf001).execute("SELECT line FROM label_lines ORDER BY line_no").fetchall()]
