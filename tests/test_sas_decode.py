@@ -1,0 +1,29 @@
+"""The per-task decoding of SAS extracts, with the file read replaced by made-up chunks
+(no SAS7BDAT file is available to the tests)."""
+
+from __future__ import annotations
+
+import contextlib
+import math
+
+import pandas as pd
+
+from portolan.sources import sas
+
+
+def test_decode_binds_columns_by_name(monkeypatch):
+    chunks = [
+        pd.DataFrame({"CICID": [1.0, 2.0], "I94YR": [2016.0, 2016.0], "I94PORT": ["NYC", None], "EXTRA": [1, 2]}),
+        pd.DataFrame({"CICID": [3.0], "I94YR": [math.nan], "I94PORT": ["LOS"], "EXTRA": [3]}),
+    ]
+    monkeypatch.setattr(sas, "_open", lambda path: contextlib.nullcontext(path))
+    monkeypatch.setattr(sas.pd, "read_sas", lambda handle, **kwargs: iter(chunks))
+    decode = sas._decode(sas.ARRIVALS_RAW_SCHEMA, chunk_rows=2, encoding="latin-1")
+    out = list(decode(iter([pd.DataFrame({"path": ["file:/made/up/extract.sas7bdat"]})])))
+    assert len(out) == 2
+    frame = pd.concat(out, ignore_index=True)
+    assert list(frame.columns) == [f.name for f in sas.ARRIVALS_RAW_SCHEMA.fields]
+    assert frame["cicid"].tolist() == [1, 2, 3]
+    assert frame["i94port"].tolist() == ["NYC", None, "LOS"]
+    assert frame["i94yr"].iloc[0] == 2016.0 and math.isnan(frame["i94yr"].iloc[2])
+    assert frame["visatype"].isna().all()
