@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portolan.operators.lookup import join_full_outer
+
 BRIDGE_COLUMNS = [
     ("country_code", "bigint"), ("country", "string"), ("temperature_id", "bigint"),
     ("average_temperature", "double"), ("average_temperature_uncertainty", "double"),
@@ -28,7 +30,7 @@ def bridge_country_temperature(country: DataFrame, temperature: DataFrame, fold:
     else:
         left_key = country["country"]
         right_key = F.upper(temperature["country"])
-    joined = country.join(temperature, left_key == right_key, "full")
+    joined = join_full_outer(country, temperature, left_key, right_key)
     return joined.select(
         country["country_code"],
         country["country"],
