@@ -15,7 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portolan.operators.lookup import DEFAULT_BROADCAST_ROWS, broadcast_if_small, join_lookup
+from portolan.operators.lookup import (
+    DEFAULT_BROADCAST_BYTES,
+    DEFAULT_BROADCAST_ROWS,
+    broadcast_if_small,
+    estimated_bytes,
+    join_lookup,
+)
 
 LOOKUP_NAMES = ("airport", "bridge", "migrant", "status", "visa", "state", "time")
 
@@ -52,11 +58,23 @@ class Lookups:
         }
         return Lookups(**{n: None if getattr(self, n) is None else cuts[n](getattr(self, n)) for n in LOOKUP_NAMES})
 
-    def checked(self, row_counts: dict[str, int] | None = None, max_rows: int = DEFAULT_BROADCAST_ROWS) -> "Lookups":
+    def checked(
+        self,
+        row_counts: dict[str, int] | None = None,
+        max_rows: int = DEFAULT_BROADCAST_ROWS,
+        count_stored: bool = False,
+    ) -> "Lookups":
         """Narrowed lookups, each marked for broadcast when its size is proven small: by
-        the plan's size estimate, or by ``row_counts[name]`` when the caller has one."""
+        the plan's size estimate, or by ``row_counts[name]`` when the caller has one. With
+        ``count_stored`` (for lookups read from storage, where counting is cheap) a lookup
+        whose estimate is too large is counted."""
         narrow = self.narrowed()
-        counts = row_counts or {}
+        counts = dict(row_counts or {})
+        if count_stored:
+            for name in LOOKUP_NAMES:
+                df = getattr(narrow, name)
+                if df is not None and name not in counts and estimated_bytes(df) > DEFAULT_BROADCAST_BYTES:
+                    counts[name] = df.count()
         return Lookups(
             **{
                 name: None

@@ -100,7 +100,7 @@ def refresh_month(sources: Sources, root: str, year: int, month: int) -> None:
         airport=static["airport"], bridge=static["country_temperature_mapping"], migrant=growing["migrant"],
         status=growing["status"], visa=growing["visa"], state=static["state"], time=growing["time"],
     )
-    fact = fact_immigration(staged, lookups.checked(), extra=EXTRACT)
+    fact = fact_immigration(staged, lookups.checked(count_stored=True), extra=EXTRACT)
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

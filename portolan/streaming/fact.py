@@ -40,7 +40,7 @@ def fact_batch(batch: DataFrame, batch_id: int, root: str, static: dict[str, Dat
         airport=static["airport"], bridge=static["country_temperature_mapping"], migrant=growing["migrant"],
         status=growing["status"], visa=growing["visa"], state=static["state"], time=growing["time"],
     )
-    write_batch(fact_immigration(staged, lookups.checked()), root, FACT, batch_id)
+    write_batch(fact_immigration(staged, lookups.checked(count_stored=True)), root, FACT, batch_id)
 
 
 def stream_fact_immigration(
