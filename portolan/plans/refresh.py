@@ -11,6 +11,8 @@ month again, and loading a month twice changes nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,21 +74,26 @@ def ensure_static_lookups(sources: Sources, root: str) -> dict[str, DataFrame]:
     return {name: read_stored(spark, root, name) for name in STATIC}
 
 
+def _append_members(staged: DataFrame, root: str, name: str) -> DataFrame:
+    spark = staged.sparkSession
+    build, key = GROWING[name]
+    members = build(staged)
+    if table_exists(spark, root, name):
+        stored = read_stored(spark, root, name)
+        new = members.join(stored.select(key), key, "left_anti")
+        new.write.mode("append").parquet(table_path(root, name))
+    else:
+        members.write.mode("overwrite").parquet(table_path(root, name))
+    return read_stored(spark, root, name)
+
+
 def append_new_members(staged: DataFrame, root: str) -> dict[str, DataFrame]:
     """Append members of the growing dimensions that are not stored yet; return the
-    stored dimensions after the append."""
-    spark = staged.sparkSession
-    out = {}
-    for name, (build, key) in GROWING.items():
-        members = build(staged)
-        if table_exists(spark, root, name):
-            stored = read_stored(spark, root, name)
-            new = members.join(stored.select(key), key, "left_anti")
-            new.write.mode("append").parquet(table_path(root, name))
-        else:
-            members.write.mode("overwrite").parquet(table_path(root, name))
-        out[name] = read_stored(spark, root, name)
-    return out
+    stored dimensions after the append. The four tables are independent, so their writes
+    are submitted as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(GROWING)) as pool:
+        futures = {name: pool.submit(_append_members, staged, root, name) for name in GROWING}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def refresh_month(sources: Sources, root: str, year: int, month: int) -> None:

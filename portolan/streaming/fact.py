@@ -9,6 +9,8 @@ built once, before the stream starts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,22 @@ def _stored_dimension(spark: SparkSession, root: str, name: str, upto: int) -> D
     return spark.read.parquet(table_path(root, name)).where(F.col(BATCH) <= upto).drop(BATCH)
 
 
+def _store_new_members(staged: DataFrame, root: str, name: str, batch_id: int) -> None:
+    """Store, as this batch's share of dimension ``name``, members no earlier batch stored."""
+    build, key = GROWING[name]
+    members = build(staged)
+    prior = earlier_batches(staged.sparkSession, root, name, batch_id)
+    if prior is not None:
+        members = members.join(prior.select(key), key, "left_anti")
+    write_batch(members, root, name, batch_id)
+
+
 def fact_batch(batch: DataFrame, batch_id: int, root: str, static: dict[str, DataFrame]) -> None:
     spark = batch.sparkSession
     staged = stage_batch(batch, batch_id, root)
-    for name, (build, key) in GROWING.items():
-        members = build(staged)
-        prior = earlier_batches(spark, root, name, batch_id)
-        if prior is not None:
-            members = members.join(prior.select(key), key, "left_anti")
-        write_batch(members, root, name, batch_id)
+    with ThreadPoolExecutor(max_workers=len(GROWING)) as pool:
+        for future in [pool.submit(_store_new_members, staged, root, name, batch_id) for name in GROWING]:
+            future.result()
     growing = {name: _stored_dimension(spark, root, name, batch_id) for name in GROWING}
     lookups = Lookups(
         airport=static["airport"], bridge=static["country_temperature_mapping"], migrant=growing["migrant"],
