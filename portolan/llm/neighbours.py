@@ -125,8 +125,8 @@ def nearest_neighbours(
     sample_rows: int = 50_000,
     copies: int = 6,
     boundary_ratio: float = 1.15,
-    probes: int = 48,
-    probe_ratio: float = 1.5,
+    probes: int = 96,
+    probe_ratio: float = 2.0,
 ) -> DataFrame:
     """The ``count`` nearest other rows found for each row that ``is_query`` picks, among all rows.
 
