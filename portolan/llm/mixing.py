@@ -144,9 +144,9 @@ def mixed(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: st
 
     A document that is cut keeps its first words, joined by spaces. Rows of ``docs`` that
     share an id are all taken as the first of them is; the columns are those of ``docs``."""
-    blocks = plan.select(F.col("id").alias("__id"), "size", "blocks").dropDuplicates(["__id"])
-    joined = docs.join(blocks, F.col(id_col).eqNullSafe(F.col("__id"))).select("*", F.explode("blocks").alias("__block"))
+    blocks = plan.select(*(F.col(c).alias(f"__{c}") for c in ("id", "size", "blocks"))).dropDuplicates(["__id"])
+    joined = docs.join(blocks, F.col(id_col).eqNullSafe(F.col("__id"))).select("*", F.explode("__blocks").alias("__block"))
     cut = F.array_join(F.slice(words(F.col(text_col)), 1, F.col("__block.words").cast("int")), " ")
-    text = F.when(F.col("__block.words") < F.col("size"), cut).otherwise(F.col(text_col))
+    text = F.when(F.col("__block.words") < F.col("__size"), cut).otherwise(F.col(text_col))
     placed = joined.repartition(F.col("__block.shard")).sortWithinPartitions("__block.shard", "__block.place")
     return placed.select(*(text.alias(c) if c == text_col else docs[c] for c in docs.columns))
