@@ -17,9 +17,11 @@ from portolan.llm.blocks import bucket_keys
 from portolan.llm.components import connected_components
 from portolan.session import shared_dir
 
-# One bit in each byte of a long: eight counters side by side.
-_LOW_BITS = 0x0101010101010101
+# Bits of a counter; three stand side by side in a long.
+_LANE = 21
 _BUCKET_ROWS = 64
+# Most document ids that are broadcast: eight megabytes of longs.
+_BROADCAST_IDS = 1_000_000
 
 
 def normalised(line: Column) -> Column:
@@ -27,37 +29,23 @@ def normalised(line: Column) -> Column:
     return F.btrim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}]+", " ")))
 
 
-def word_simhash(words: Column) -> Column:
-    """64-bit SimHash of an array of words: each bit is the majority over the words' hashes.
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """``doc``, ``line_no``, ``line`` and the 63-bit SimHash of the words of ``normal``.
 
-    Eight longs count all 64 bits, a byte for each; words are taken 127 at a time so that
-    no long overflows."""
+    Each bit is the majority over the words' hashes. A long counts three of them side by
+    side, 21 bits for each, so that 21 plain sums count all."""
+    words = lines.select("doc", "line_no", "line", F.explode(F.split("normal", " ")).alias("word"))
+    words = words.select("doc", "line_no", "line", F.xxhash64("word").alias("hash"))
+    low = F.lit(sum(1 << (_LANE * k) for k in range(3)))
+    sums = [F.coalesce(F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(low)), F.lit(0)).alias(f"s{s}") for s in range(_LANE)]
+    counted = words.groupBy("doc", "line_no", "line").agg(F.count("*").alias("words"), *sums)
 
-    def count(run: Column) -> Column:
-        start = F.struct(*(F.lit(0).cast("long").alias(f"s{s}") for s in range(8)))
-        low = F.lit(_LOW_BITS)
-        return F.aggregate(
-            run,
-            start,
-            lambda acc, word: F.struct(
-                *((acc[f"s{s}"] + F.shiftrightunsigned(word, s).bitwiseAND(low)).alias(f"s{s}") for s in range(8))
-            ),
-        )
+    def bit(shift: int, lane: int) -> Column:
+        ones = F.shiftrightunsigned(f"s{shift}", _LANE * lane).bitwiseAND(F.lit((1 << _LANE) - 1).cast("long"))
+        return (ones * 2 > F.col("words")).cast("long") * F.lit(1 << (_LANE * lane + shift)).cast("long")
 
-    def majority(counts: Column, total: Column) -> Column:
-        def bit(shift: int, byte: int) -> Column:
-            ones = F.aggregate(
-                counts,
-                F.lit(0).cast("long"),
-                lambda acc, c: acc + F.shiftrightunsigned(c[f"s{shift}"], 8 * byte).bitwiseAND(F.lit(255).cast("long")),
-            )
-            return F.when(ones * 2 > total, F.lit(1 << (8 * byte + shift) if 8 * byte + shift < 63 else -(1 << 63))).otherwise(F.lit(0).cast("long"))
-
-        return reduce(lambda a, b: a.bitwiseOR(b), (bit(s, b) for b in range(8) for s in range(8)))
-
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    runs = F.transform(F.array(hashes), lambda h: F.transform(F.sequence(F.lit(0), F.floor((F.size(h) - 1) / 127)), lambda i: count(F.slice(h, i * 127 + 1, 127))))
-    return F.transform(runs, lambda counts: majority(counts, F.size(words)))[0]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (bit(s, k) for k in range(3) for s in range(_LANE)))
+    return counted.select("doc", "line_no", "line", bits.alias("simhash"))
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -75,7 +63,7 @@ def repeated_lines(
     """The occurrences to remove: ``doc``, ``line_no``; the first of each connected group is not among them."""
     shared_dir(docs.sparkSession)
     lines = line_table(docs, id_col, text_col, min_words)
-    slim = lines.select("doc", "line_no", "line", word_simhash(F.split("normal", " ")).alias("simhash")).checkpoint()
+    slim = with_simhash(lines).checkpoint()
     distinct = slim.groupBy("line").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "line_no")).alias("first"))
     distinct = distinct.checkpoint()
     links = _similar(distinct, docs, id_col, text_col, max_bits, min_similarity)
@@ -104,7 +92,8 @@ def _similar(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str, m
     near = near.checkpoint()
     wanted = near.select("line").distinct().join(distinct, "line").select("line", "first.doc", "first.line_no")
     held = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    held = held.join(wanted.select("doc").distinct(), "doc", "left_semi")
+    near_docs = wanted.select("doc").distinct().checkpoint()
+    held = held.join(F.broadcast(near_docs) if near_docs.count() <= _BROADCAST_IDS else near_docs, "doc", "left_semi")
     texts = held.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")).join(wanted, ["doc", "line_no"])
     texts = texts.select("line", normalised(F.col("raw")).alias("normal"))
     texts = texts.dropDuplicates(["line"]).checkpoint()
