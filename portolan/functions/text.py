@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-# Digits with at most one decimal point and at least one digit: 12, 12. and .5 pass.
-UNSIGNED_DECIMAL = r"^([0-9]+\.?[0-9]*|[0-9]*\.?[0-9]+)$"
-SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|[0-9]*\.?[0-9]+)([eE][+-]?[0-9]+)?$"
+# A digit comes first or right after the point, and there is one point at most: 12, 12. and .5 pass.
+_DECIMAL = r"(?=\.?[0-9])[0-9]*\.?[0-9]*"
+UNSIGNED_DECIMAL = rf"^{_DECIMAL}\z"
+SIGNED_DECIMAL = rf"^[+-]?{_DECIMAL}([eE][+-]?[0-9]+)?\z"
 
 
 def is_unsigned_decimal(col: Column, signed: bool = False) -> Column:

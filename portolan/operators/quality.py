@@ -136,7 +136,7 @@ def union_checks(parts: Sequence[DataFrame]) -> DataFrame:
 
 def assert_passed(results: DataFrame) -> None:
     """Raise when any check failed, naming the failures."""
-    failed = results.where(~F.col("passed")).limit(50).collect()
+    failed = results.where(~F.col("passed")).collect()
     if failed:
         names = ", ".join(f"{r.table_name}.{r.check_name}={r.observed}" for r in failed)
         raise AssertionError(f"quality checks failed: {names}")

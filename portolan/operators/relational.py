@@ -1,43 +1,10 @@
-"""Small relational operators, named so pipelines read as what they do."""
+"""Row filters shared by the dimension plans."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def project_columns(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-    """Keep the named (or qualified, or ``*``) columns, in the order given."""
-    return df.select(*columns)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename source columns to model names; names not in ``mapping`` stay."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Keep rows that have a value in ``column``."""
-    return df.where(F.col(column).isNotNull())
-
-
-def group_mean(df: DataFrame, keys: Sequence[str], column: str, alias: str | None = None) -> DataFrame:
-    """Unweighted mean of ``column`` per group; missing values are skipped."""
-    return df.groupBy(*keys).agg(F.avg(column).alias(alias or column))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Sums of several columns per group; missing values are skipped."""
-    return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+from pyspark.sql import DataFrame
 
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Drop rows with any NULL (or NaN) value."""
     return df.na.drop("any")
-
-
-def preview_rows(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
-    """The first ``n`` rows; with ``order_by`` the same rows on every run."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

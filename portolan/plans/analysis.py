@@ -1,12 +1,12 @@
 """Questions answered over the star and over staged arrivals.
 
-Each query aggregates the fact before joining anything to it, so the large side is reduced
-by a map-side partial aggregation and only small results meet the dimensions.
+The climate and trend queries aggregate the fact before joining anything to it, so the large
+side is reduced by a map-side partial aggregation and only counts meet the dimensions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import parse_mmddyyyy, parse_yyyymmdd, sas_date
@@ -39,9 +39,9 @@ def climate_correlation(fact: DataFrame, visa: DataFrame, bridge: DataFrame, sta
     """Per visa category: arrivals used and the Pearson correlation, over arrivals, of home
     temperature with the destination state's foreign-born share. NULL with fewer than two
     arrivals or when either side does not vary."""
-    rows = fact.where(
-        F.col("visa_id").isNotNull() & F.col("temperature_id").isNotNull() & F.col("state_code").isNotNull()
-    ).select("visa_id", "country_code", "temperature_id", "state_code")
+    keys = ("visa_id", "country_code", "temperature_id", "state_code")
+    keyed = fact.where(F.col("visa_id").isNotNull() & F.col("temperature_id").isNotNull() & F.col("state_code").isNotNull())
+    rows = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     temps = bridge.where(F.col("country_code").isNotNull() & F.col("temperature_id").isNotNull()).select(
         "country_code", "temperature_id", F.col("average_temperature").alias("x")
     )
@@ -52,17 +52,21 @@ def climate_correlation(fact: DataFrame, visa: DataFrame, bridge: DataFrame, sta
         .join(temps, ["country_code", "temperature_id"], "left")
         .join(cats, "visa_id", "left")
     )
-    grouped = joined.groupBy("i94visa").agg(
-        F.count(F.lit(1)).alias("arrivals"),
-        F.covar_samp("x", "y").alias("__cov"),
-        F.stddev_samp("x").alias("__sx"),
-        F.stddev_samp("y").alias("__sy"),
-    )
-    return grouped.select(
-        F.col("i94visa"),
-        F.col("arrivals").cast("bigint"),
-        F.try_divide(F.col("__cov"), F.col("__sx") * F.col("__sy")).alias("correlation"),
+    joined = joined.groupBy("i94visa", "x", "y").agg(F.sum("n").alias("n")).withColumn("w", F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col("n")))
+    same_visa = Window.partitionBy("i94visa")
+    away = {c: F.col(c) - F.sum(F.col("w") * F.col(c)).over(same_visa) / F.sum("w").over(same_visa) for c in ("x", "y")}
+    centred = joined.select("i94visa", "n", "w", "x", "y", away["x"].alias("dx"), away["y"].alias("dy"))
+    grouped = centred.groupBy("i94visa").agg(
+        F.sum("n").alias("arrivals"),
+        F.sum(F.col("w") * F.col("dx") * F.col("dy")).alias("xy"),
+        F.sum(F.col("w") * F.col("dx") * F.col("dx")).alias("xx"),
+        F.sum(F.col("w") * F.col("dy") * F.col("dy")).alias("yy"),
+        *(F.min(F.when(F.col("w").isNotNull(), F.col(c))).alias(f"{c}_low") for c in ("x", "y")),
+        *(F.max(F.when(F.col("w").isNotNull(), F.col(c))).alias(f"{c}_high") for c in ("x", "y")),
     )
+    varies = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    correlation = F.when(varies, F.col("xy") / F.sqrt(F.col("xx") * F.col("yy")))
+    return grouped.select("i94visa", F.col("arrivals").cast("bigint"), correlation.alias("correlation"))
 
 
 def arrival_trends(fact: DataFrame, time: DataFrame, visa: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ member once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import date_parts, sas_date
@@ -57,9 +57,13 @@ def dim_visa(staged: DataFrame) -> DataFrame:
     )
 
 
-def _round_half_up(col, places: int = 2):
-    # Spark rounds half up on the decimal form of the value.
-    return F.round(col, places)
+def _rounded_mean(column: str) -> Column:
+    """Mean to 2 places, half up, in exact decimals; the order of rows never changes it."""
+    total = F.sum(F.col(column).cast("decimal(20,8)"))
+    count = F.count(column).cast("decimal(18,0)")
+    halves = F.abs(total) * 200 + count
+    hundredths = (halves - halves % (count * 2)) / (count * 2)
+    return F.when(F.count(column) > 0, F.signum(total) * F.round(hundredths).cast("bigint") / F.lit(100.0))
 
 
 def dim_state(demographics: DataFrame, grain: str = "row") -> DataFrame:
@@ -79,12 +83,12 @@ def dim_state(demographics: DataFrame, grain: str = "row") -> DataFrame:
     else:
         raise ValueError(f"grain must be 'row' or 'city', not {grain!r}")
     grouped = rows.groupBy("state_code", "state").agg(
-        _round_half_up(F.avg("median_age")).alias("median_age"),
+        _rounded_mean("median_age").alias("median_age"),
         F.sum("total_population").cast("bigint").alias("total_population"),
         F.sum("male_population").cast("bigint").alias("male_population"),
         F.sum("female_population").cast("bigint").alias("female_population"),
         F.sum("foreign_born").cast("bigint").alias("foreign_born"),
-        _round_half_up(F.avg("average_household_size")).alias("average_household_size"),
+        _rounded_mean("average_household_size").alias("average_household_size"),
     )
     return drop_incomplete_rows(grouped)
 
@@ -114,8 +118,8 @@ def dim_temperature(temperatures: DataFrame) -> DataFrame:
     """Mean temperature and uncertainty per country name exactly as written, rounded half
     up to 2 places; countries lacking either mean are dropped."""
     grouped = temperatures.groupBy(F.col("Country").alias("country")).agg(
-        _round_half_up(F.avg("AverageTemperature")).alias("average_temperature"),
-        _round_half_up(F.avg("AverageTemperatureUncertainty")).alias("average_temperature_uncertainty"),
+        _rounded_mean("AverageTemperature").alias("average_temperature"),
+        _rounded_mean("AverageTemperatureUncertainty").alias("average_temperature_uncertainty"),
     ).na.drop("any", subset=["average_temperature", "average_temperature_uncertainty"])
     return grouped.select(
         member_id(F.col("country")).alias("temperature_id"), "country", "average_temperature", "average_temperature_uncertainty"

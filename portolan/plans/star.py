@@ -21,10 +21,15 @@ from portolan.operators.lookup import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from portolan.plans import bridge as bridge_plan
 from portolan.plans import dimensions as dims
 from portolan.plans.fact import LOOKUP_NAMES, Lookups, fact_immigration
-from portolan.plans.staging import stage_airports, stage_arrivals, stage_demographics, stage_temperatures
+from portolan.plans.staging import ARRIVALS_TYPES, stage_airports, stage_arrivals, stage_demographics, stage_temperatures
 from portolan.session import new_work_dir, table_path
 from portolan.sources.tables import Sources
 
+# Staged columns that the dimensions and the fact read.
+KEY_COLUMNS = (
+    "i94res", "i94cit", "i94port", "i94mode", "i94addr", "i94visa", "arrdate", "depdate", "biryear", "gender",
+    "entdepa", "entdepd", "matflag", "visatype", "visapost", "airline", "fltno",
+)
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` as Parquet at ``path`` and return the stored table: cuts lineage."""
@@ -53,6 +58,9 @@ class Star:
     @cached_property
     def staged_arrivals(self) -> DataFrame:
         staged = stage_arrivals(self.sources.arrivals, sparse=self.sparse["arrivals"])
+        # A key column that is too sparse to stage still has its place in the star, without values.
+        absent = {c: F.lit(None).cast(kind) for c, kind in ARRIVALS_TYPES.items() if c in KEY_COLUMNS and c not in staged.columns}
+        staged = staged.withColumns(absent) if absent else staged
         return write_and_read(staged, table_path(self.work_dir, "staged_arrivals"))
 
     @cached_property

@@ -42,8 +42,10 @@ def _member_id(*cols: str) -> str:
     return f"CAST('0x' || substr(md5(concat_ws(',', {parts})), 1, 15) AS BIGINT)"
 
 
-def _round2(expr: str) -> str:
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE)"
+def _mean2(column: str) -> str:
+    """Mean to 2 places, half up, in whole numbers of 1e-8."""
+    total, unit = f"sum(CAST(round({column} * 100000000) AS HUGEINT))", f"(count({column}) * CAST(100000000 AS HUGEINT))"
+    return f"sign({total}) * ((200 * abs({total}) + {unit}) // nullif(2 * {unit}, 0)) / 100.0"
 
 
 _STAGED_COLS = ", ".join(_q(c) for c, _ in _STAGED)
@@ -117,12 +119,12 @@ FROM (SELECT DISTINCT arrdate,
 def _state_sql(rows: str) -> str:
     return f"""
 SELECT * FROM (
-  SELECT state_code, state, {_round2("avg(median_age)")} AS median_age,
+  SELECT state_code, state, {_mean2("median_age")} AS median_age,
          CAST(sum(total_population) AS BIGINT) AS total_population,
          CAST(sum(male_population) AS BIGINT) AS male_population,
          CAST(sum(female_population) AS BIGINT) AS female_population,
          CAST(sum(foreign_born) AS BIGINT) AS foreign_born,
-         {_round2("avg(average_household_size)")} AS average_household_size
+         {_mean2("average_household_size")} AS average_household_size
   FROM ({rows}) AS r GROUP BY state_code, state) AS g
 WHERE state_code IS NOT NULL AND state IS NOT NULL AND median_age IS NOT NULL AND total_population IS NOT NULL
   AND male_population IS NOT NULL AND female_population IS NOT NULL AND foreign_born IS NOT NULL
@@ -149,8 +151,8 @@ WHERE rn = 1
 
 TEMPERATURE_DIMENSION_SQL = f"""
 SELECT {_member_id("country")} AS temperature_id, country, average_temperature, average_temperature_uncertainty
-FROM (SELECT "Country" AS country, {_round2('avg("AverageTemperature")')} AS average_temperature,
-             {_round2('avg("AverageTemperatureUncertainty")')} AS average_temperature_uncertainty
+FROM (SELECT "Country" AS country, {_mean2('"AverageTemperature"')} AS average_temperature,
+             {_mean2('"AverageTemperatureUncertainty"')} AS average_temperature_uncertainty
       FROM ({STAGED_TEMPERATURES_SQL}) AS t GROUP BY "Country") AS g
 WHERE average_temperature IS NOT NULL AND average_temperature_uncertainty IS NOT NULL
 """

@@ -29,8 +29,9 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """True when table ``name`` has been stored under ``root``."""
+    """True when a write of table ``name`` under ``root`` was committed; a folder that a
+    stopped first write left behind does not count."""
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name), "_SUCCESS")
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(path)

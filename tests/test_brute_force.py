@@ -129,7 +129,7 @@ def test_profile_sources(spark, sf001):
             assert row.distinct_count == present.nunique() + (1 if missing.any() else 0), (table, column)
             if values.dtype == object:
                 text = present.astype(str)
-                flagged = (~text.str.fullmatch(r"[0-9]+\.?[0-9]*|[0-9]*\.?[0-9]+")).any()
+                flagged = (~text.str.replace(".", "", n=1, regex=False).str.fullmatch("[0-9]+")).any()
                 assert row.non_numeric == bool(flagged), (table, column)
             else:
                 assert row.non_numeric is False

@@ -245,25 +245,24 @@ def test_fact_resolution_edges(spark):
     assert fact.where("cicid = 4").count() == 2
 
 
-def test_relational_helpers(spark):
-    from portolan.operators.relational import (
-        drop_incomplete_rows,
-        filter_not_null,
-        group_mean,
-        group_sum,
-        preview_rows,
-        project_columns,
-        rename_columns,
-    )
+def test_means_round_half_up_whatever_the_partitioning(spark):
+    from portolan.plans.dimensions import dim_temperature
+
+    readings = [("A", 28.42, 1.0), ("A", 28.43, None), ("B", -0.005, 2.0), ("B", -0.005, 2.01)] + [("C", 0.1, 0.1)] * 7
+    df = spark.createDataFrame(readings, "Country string, AverageTemperature double, AverageTemperatureUncertainty double")
+    for parts in (1, 3, 7):
+        found = {r.country: (r.average_temperature, r.average_temperature_uncertainty) for r in dim_temperature(df.repartition(parts)).collect()}
+        assert found == {"A": (28.43, 1.0), "B": (-0.01, 2.01), "C": (0.1, 0.1)}
+
+
+def test_table_counts_as_stored_only_once_committed(spark, tmp_path):
+    from portolan.sources.store import sink_parquet, table_exists
 
-    df = spark.createDataFrame([("a", 1, 2.0), ("a", 3, None), ("b", None, 4.0)], "k string, x int, y double")
-    assert project_columns(df, ["y", "k"]).columns == ["y", "k"]
-    assert rename_columns(df, {"x": "count_x"}).columns == ["k", "count_x", "y"]
-    assert filter_not_null(df, "x").count() == 2
-    assert sorted(tuple(r) for r in group_mean(df, ["k"], "x").collect()) == [("a", 2.0), ("b", None)]
-    assert sorted(tuple(r) for r in group_sum(df, ["k"], ["x", "y"]).collect()) == [("a", 4, 2.0), ("b", None, 4.0)]
-    assert drop_incomplete_rows(df).count() == 1
-    assert [tuple(r) for r in preview_rows(df, 2, ["k", "x"]).collect()] == [("a", 1, 2.0), ("a", 3, None)]
+    # An uncommitted folder, made by hand to stand for a write that was stopped.
+    (tmp_path / "t" / "_temporary" / "0").mkdir(parents=True)
+    assert not table_exists(spark, str(tmp_path), "t")
+    sink_parquet(spark.range(3), str(tmp_path), "t")
+    assert table_exists(spark, str(tmp_path), "t")
 
 
 def test_guarded_udf_gives_null_on_error(spark):
