@@ -114,7 +114,10 @@ def log10_likelihoods(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """The number of words of each text, and all words with A-Z in lower case."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    return pc.list_value_length(split).to_numpy(zero_copy_only=False), pc.dictionary_encode(pc.list_flatten(split))
+    words, text = pc.list_flatten(split), np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
+    # White space at the ends of a text leaves empty words.
+    full = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0
+    return np.bincount(text[full], minlength=len(texts)), pc.dictionary_encode(words.filter(pa.array(full, pa.bool_())))
 
 
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
