@@ -196,8 +196,8 @@ def score_documents(
             classes = np.split(np.insert(kind[index], np.cumsum(held), 0).astype("<u2"), np.cumsum(held + 1)[:-1])
             columns = [
                 pa.array(row_number + np.arange(n)), batch.column(0), batch.column(1), pa.array(held + 1, pa.int64()),
-                pa.array(np.bincount(doc, ~rare, n).astype(np.int64) + (end > 0)), pa.array(np.bincount(doc, log_count[index], n) + np.log10(end + 1)),
-                pa.array(np.bincount(doc, within[index], n)), pa.array([c.tobytes() for c in classes], pa.binary()), pa.ListArray.from_arrays(ends, rest),
+                pa.array(np.bincount(doc, ~rare, n).astype(np.int64) + (end > 0)), pa.array(np.bincount(doc, log_count[index], n).astype(float) + np.log10(end + 1)),
+                pa.array(np.bincount(doc, within[index], n).astype(float)), pa.array([c.tobytes() for c in classes], pa.binary()), pa.ListArray.from_arrays(ends, rest),
             ]
             row_number += n
             yield pa.RecordBatch.from_arrays(columns, names=[f.split()[0] for f in fields])
