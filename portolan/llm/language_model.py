@@ -164,7 +164,8 @@ def score_documents(
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     top = vocabulary.orderBy(F.desc("count"), "token").limit(common_words).collect()
     common = {row.token: (i, row["count"]) for i, row in enumerate(top)}
-    common.setdefault(END, (0, 0))
+    ends = vocabulary.where(F.col("token") == END).first()
+    common[END] = (0, ends["count"] if ends else 0)
     own = {END: 0} | {row.token: i for i, row in enumerate((r for r in top[:own_classes] if r.token != END), 1)}
     shared = F.pmod(F.crc32(F.col("token").cast("binary")), F.lit(shared_classes))
     grouped = vocabulary.where(~F.col("token").isin(*own)).groupBy(shared.alias("class")).agg(F.sum("count").alias("n"), F.count("*").alias("v")).collect()
