@@ -20,17 +20,19 @@ from portolan.session import shared_dir
 # Bits of a counter; three stand side by side in a long.
 _LANE = 21
 _BUCKET_ROWS = 64
-# Most document ids that are broadcast: eight megabytes of longs.
-_BROADCAST_IDS = 1_000_000
+# Most line addresses that are broadcast: 24 megabytes of longs.
+_BROADCAST_LINES = 1_000_000
 
 
-def normalised(line: Column) -> Column:
-    """A line in lower case with each run of other characters than letters and digits as one space."""
-    return F.btrim(F.lower(F.regexp_replace(line, r"[^\p{L}\p{M}\p{N}]+", " ")))
+def normalised_lines(text: Column) -> Column:
+    """The lines of a text in lower case, with each run of other characters than letters and digits
+    as one space. One pass covers the whole text, so no line is normalised once per use."""
+    return F.split(F.lower(F.regexp_replace(text.cast("string"), r"[^\p{L}\p{M}\p{N}\n]+", " ")), "\n")
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``doc``, ``line_no``, ``line`` and the 63-bit SimHash of the words of ``normal``.
+def with_simhash(lines: DataFrame, min_words: int = 1) -> DataFrame:
+    """``doc``, ``line_no``, ``line`` and the 63-bit SimHash of the words of ``normal``, for lines
+    with at least ``min_words`` words.
 
     Each bit is the majority over the words' hashes. A long counts three of them side by
     side, 21 bits for each, so that 21 plain sums count all."""
@@ -45,16 +47,15 @@ def with_simhash(lines: DataFrame) -> DataFrame:
         return (ones * 2 > F.col("words")).cast("long") * F.lit(1 << (_LANE * lane + shift)).cast("long")
 
     bits = reduce(lambda a, b: a.bitwiseOR(b), (bit(s, k) for k in range(3) for s in range(_LANE)))
-    return counted.select("doc", "line_no", "line", bits.alias("simhash"))
+    return counted.where(F.col("words") >= min_words).select("doc", "line_no", "line", bits.alias("simhash"))
 
 
-def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per line with at least ``min_words`` words: ``doc``, ``line_no``, ``line`` (a hash of
-    its normalised text) and ``normal``, that text."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line_no", "raw"))
-    lines = lines.select("doc", "line_no", normalised(F.col("raw")).alias("normal"))
-    long_enough = F.length("normal") - F.length(F.replace("normal", F.lit(" "))) >= min_words - 1
-    return lines.where((F.col("normal") != "") & long_enough).select("doc", "line_no", F.xxhash64("normal").alias("line"), "normal")
+def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per line with a word: ``doc``, ``line_no``, ``line`` (a hash of its normalised text)
+    and ``normal``, that text."""
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(normalised_lines(F.col(text_col))).alias("line_no", "raw"))
+    lines = lines.select("doc", "line_no", F.btrim("raw").alias("normal")).where("normal != ''")
+    return lines.select("doc", "line_no", F.xxhash64("normal").alias("line"), "normal")
 
 
 def repeated_lines(
@@ -62,8 +63,7 @@ def repeated_lines(
 ) -> DataFrame:
     """The occurrences to remove: ``doc``, ``line_no``; the first of each connected group is not among them."""
     shared_dir(docs.sparkSession)
-    lines = line_table(docs, id_col, text_col, min_words)
-    slim = with_simhash(lines).checkpoint()
+    slim = with_simhash(line_table(docs, id_col, text_col), min_words).checkpoint()
     distinct = slim.groupBy("line").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "line_no")).alias("first"))
     distinct = distinct.checkpoint()
     links = _similar(distinct, docs, id_col, text_col, max_bits, min_similarity)
@@ -78,9 +78,10 @@ def _similar(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str, m
     """Links ``a``, ``b`` that connect all lines which are near in bits and in edit distance.
 
     Only lines with a neighbour within ``max_bits`` have their text fetched. In each bucket
-    all are compared with its smallest line first; what a bucket then still holds of
-    different groups is compared across groups. So a bucket full of copies of one line
-    costs a comparison per copy, and no link between groups is missed."""
+    all are compared with its smallest line first. Then each line is verified against its
+    nearest line of another group, and groups merge, until a pass finds no link; only the
+    pairs that are still between groups are then verified in full. So a large group of near
+    copies costs a few verified pairs per line, and no link between groups is missed."""
     keys = bucket_keys("simhash", max_bits, distinct.count(), _BUCKET_ROWS)
     dealt = distinct.select("line", "simhash", F.explode(keys).alias("bucket"))
 
@@ -91,11 +92,10 @@ def _similar(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str, m
     near = dealt.join(other, (dealt["bucket"] == other["bucket"]) & (dealt["line"] != other["other"]) & close("simhash", "other_hash"), "left_semi")
     near = near.checkpoint()
     wanted = near.select("line").distinct().join(distinct, "line").select("line", "first.doc", "first.line_no")
-    held = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    near_docs = wanted.select("doc").distinct().checkpoint()
-    held = held.join(F.broadcast(near_docs) if near_docs.count() <= _BROADCAST_IDS else near_docs, "doc", "left_semi")
-    texts = held.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")).join(wanted, ["doc", "line_no"])
-    texts = texts.select("line", normalised(F.col("raw")).alias("normal"))
+    wanted = wanted.checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_LINES else wanted
+    texts = docs.select(F.col(id_col).alias("doc"), F.posexplode(normalised_lines(F.col(text_col))).alias("line_no", "raw"))
+    texts = texts.join(wanted, ["doc", "line_no"]).select("line", F.btrim("raw").alias("normal")).where(F.xxhash64("normal") == F.col("line"))
     texts = texts.dropDuplicates(["line"]).checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -108,14 +108,25 @@ def _similar(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str, m
 
     smallest = near.groupBy("bucket").agg(F.min(F.struct("line", "simhash")).alias("s"))
     spokes = near.join(smallest, "bucket").select(F.col("s.line").alias("a"), F.col("line").alias("b"), "simhash", F.col("s.simhash").alias("hub"))
-    star = verified(spokes.where((F.col("a") != F.col("b")) & close("simhash", "hub")).select("a", "b").distinct()).checkpoint()
-    groups = connected_components(star)
-    rest = near.join(groups, near["line"] == groups["node"], "left").select("line", "simhash", "bucket", F.coalesce("component", "line").alias("held"))
-    mixed = rest.groupBy("bucket").agg(F.min("held").alias("low"), F.max("held").alias("high")).where("low < high").select("bucket")
-    rest = rest.join(mixed, "bucket").checkpoint()
-    left, right = (rest.select(*(F.col(c).alias(f"{c}_{s}") for c in rest.columns)) for s in "ab")
-    across = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("held_a") < F.col("held_b")) & close("simhash_a", "simhash_b"))
-    return star.union(verified(across.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct()))
+    found = verified(spokes.where((F.col("a") != F.col("b")) & close("simhash", "hub")).select("a", "b").distinct()).checkpoint()
+    while True:
+        across = _between_groups(near, connected_components(found), max_bits)
+        nearest = across.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("n")).select("a", F.col("n.b").alias("b"))
+        more = verified(nearest).checkpoint()
+        if more.isEmpty():
+            return found.union(verified(across.select("a", "b").where("a < b").distinct()))
+        found = found.union(more)
+
+
+def _between_groups(near: DataFrame, groups: DataFrame, max_bits: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines in one bucket but different groups, with the ``bits`` they differ in."""
+    held = near.join(groups, near["line"] == groups["node"], "left").select("line", "simhash", "bucket", F.coalesce("component", "line").alias("held"))
+    mixed = held.groupBy("bucket").agg(F.min("held").alias("low"), F.max("held").alias("high")).where("low < high").select("bucket")
+    held = held.join(mixed, "bucket").checkpoint()
+    left, right = (held.select(*(F.col(c).alias(f"{c}_{s}") for c in held.columns)) for s in "ab")
+    bits = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
+    pairs = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("held_a") != F.col("held_b")) & (bits <= max_bits))
+    return pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b"), bits.alias("bits"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
