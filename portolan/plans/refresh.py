@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.operators.dedupe import first_per_key
@@ -30,6 +30,7 @@ from portolan.plans.staging import (
 from portolan.session import table_path
 from portolan.sources.store import read_stored, sink_parquet, table_exists
 from portolan.sources.tables import Sources
+from portolan.sources.versions import Parts, published_parts, read_parts, replace_parts
 
 EXTRACT = ("i94yr", "i94mon")
 
@@ -131,55 +132,43 @@ def stored_fact(spark, root: str) -> DataFrame:
 
 # --- arrivals merged by record id ---------------------------------------------------------------
 
-BUCKET = "cicid_bucket"
-
 
 def _latest(df: DataFrame) -> DataFrame:
-    rest = [c for c in df.columns if c not in ("cicid", *EXTRACT, BUCKET)]
+    rest = [c for c in df.columns if c not in ("cicid", *EXTRACT)]
     return first_per_key(df, ["cicid"], [*EXTRACT, *rest], descending=EXTRACT)
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int"))
-
-
-def merge_month(sources: Sources, root: str, name: str, year: int, month: int, work_dir: str, buckets: int = 16) -> None:
+def merge_month(sources: Sources, root: str, name: str, year: int, month: int) -> None:
     """Merge extract (year, month) into the arrivals table ``name`` under ``root``, keyed by
     cicid: a new id is inserted, a known id keeps whichever version comes from the later
     extract (ties broken by the remaining columns, ascending, NULL last).
 
-    The table is partitioned by a hash bucket of cicid, so an id always lives in the same
-    partition. Only buckets that receive incoming ids are rewritten; each still holds its
-    winners afterwards. The new content is written to ``work_dir`` first, so no partition
-    is overwritten while it is being read, and repeating the merge reproduces it."""
+    The table is partitioned by extract month. Only the month itself and stored months that
+    hold an incoming id are rewritten; a scan of the id column finds them. The new files are
+    published together at the end, so a merge that stops half-way changes nothing, and
+    repeating it gives the same table."""
     spark = sources.spark
-    incoming = _with_bucket(stage_arrivals_incremental(extract_rows(sources.arrivals, year, month)), buckets)
-    path = table_path(root, name)
-    if not table_exists(spark, root, name):
-        _latest(incoming).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-        return
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    current = read_stored(spark, root, name).where(F.col(BUCKET).isin(touched))
-    merged = _latest(current.select(*incoming.columns).unionByName(incoming))
-    staging_path = table_path(work_dir, f"{name}-{year}-{month}")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging_path)
-    (
-        spark.read.parquet(staging_path)
-        .select(*ARRIVALS_INCREMENTAL, BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def merge_all_months(sources: Sources, root: str, name: str, work_dir: str) -> list[tuple[int, int]]:
+    incoming = stage_arrivals_incremental(extract_rows(sources.arrivals, year, month))
+    parts = published_parts(spark, root, name, EXTRACT)
+    touched: Parts = {}
+    if parts:
+        stored = read_parts(spark, root, name, EXTRACT, parts).select("cicid", *EXTRACT)
+        held = stored.join(incoming.select("cicid"), "cicid", "left_semi").select(*EXTRACT).distinct().collect()
+        touched = {part: parts[part] for part in {tuple(row) for row in held} | {(year, month)} if part in parts}
+    if touched:
+        current = read_parts(spark, root, name, EXTRACT, touched)
+        incoming = current.select(*incoming.columns).unionByName(incoming)
+    replace_parts(_latest(incoming), root, name, EXTRACT, touched)
+
+
+def merge_all_months(sources: Sources, root: str, name: str) -> list[tuple[int, int]]:
     """Merge every extract month of the arrivals table, oldest first."""
     months = extract_months(sources.arrivals)
     for year, month in months:
-        merge_month(sources, root, name, year, month, work_dir)
+        merge_month(sources, root, name, year, month)
     return months
 
 
-def stored_arrivals(spark, root: str, name: str) -> DataFrame:
-    return read_stored(spark, root, name).select(*ARRIVALS_INCREMENTAL)
+def stored_arrivals(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The merged arrivals table; at least one month must have been merged."""
+    return read_parts(spark, root, name, EXTRACT, published_parts(spark, root, name, EXTRACT)).select(*ARRIVALS_INCREMENTAL)
