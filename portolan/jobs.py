@@ -71,6 +71,18 @@ def stay_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.stay_length_quantiles(_staged_arrivals(spark, source_dir))
 
 
+def stay_length_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals, departures and median stay per port of entry."""
+    return analysis.stay_length_by_port(_staged_arrivals(spark, source_dir))
+
+
+def overstays_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visitors who left in time, left late or are overdue, per country of residence and visa category."""
+    sources = Sources(spark, source_dir)
+    today = analysis.latest_extract_end(sources.arrivals)
+    return analysis.overstays_by_country(latest_record_per_cicid(spark, source_dir), sources.countries, today)
+
+
 def late_rows_by_extract(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per extract that arrived before the extract's month."""
     return analysis.late_rows_by_extract(_staged_arrivals(spark, source_dir))

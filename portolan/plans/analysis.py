@@ -130,6 +130,46 @@ def stay_length_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def stay_length_by_port(staged: DataFrame) -> DataFrame:
+    """Per port of entry, as written: arrivals, recorded departures and the exact median stay
+    in days over possible stays. The median keeps one count per distinct number of days."""
+    possible = F.col("depdate") >= F.col("arrdate")
+    return staged.groupBy("i94port").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count("depdate").alias("departed"),
+        F.median(F.when(possible, _stay(staged))).alias("median_stay_days"),
+    )
+
+
+def latest_extract_end(arrivals: DataFrame) -> DataFrame:
+    """The last day of the latest extract month: one row, ``day``."""
+    month = F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1))
+    return arrivals.agg(F.last_day(F.max(month)).alias("day"))
+
+
+def overstays_by_country(latest: DataFrame, countries: DataFrame, today: DataFrame) -> DataFrame:
+    """Per country of residence and visa category, whether visitors kept to their admitted period.
+
+    ``latest`` has one row per record id, ``today`` one date. Each record counts once: without
+    a limit, left in time, left late, overdue, or still allowed to stay. A departure before the
+    arrival counts as none. Records are counted before the country's name is joined."""
+    until = parse_mmddyyyy(F.col("dtaddto")) if "dtaddto" in latest.columns else F.lit(None).cast("date")
+    left = F.when(F.col("arrdate").isNull() | (F.col("depdate") >= F.col("arrdate")), sas_date(F.col("depdate")))
+    dated = latest.select("i94res", "i94visa", until.alias("until"), left.alias("left"))
+    limited, gone, now = F.col("until").isNotNull(), F.col("left").isNotNull(), today.scalar()
+    counts = dated.groupBy("i94res", "i94visa").agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if(~limited).alias("no_limit"),
+        F.count_if(limited & gone & (F.col("left") <= F.col("until"))).alias("left_in_time"),
+        F.count_if(limited & gone & (F.col("left") > F.col("until"))).alias("left_late"),
+        F.count_if(limited & ~gone & (F.col("until") < now)).alias("overdue"),
+        F.count_if(limited & ~gone & (F.col("until") >= now)).alias("still_allowed"),
+    )
+    names = countries.groupBy("country_code").agg(F.min("country").alias("country"))
+    named = counts.join(names, counts["i94res"] == names["country_code"], "left")
+    return named.select("i94res", "i94visa", "country", *counts.columns[2:])
+
+
 def late_rows_by_extract(staged: DataFrame) -> DataFrame:
     """Per extract (i94yr, i94mon): rows, rows that arrived before the extract's month,
     and the largest number of days such an arrival precedes the month's first day."""

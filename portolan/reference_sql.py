@@ -277,6 +277,31 @@ SELECT {_STAGED_COLS} FROM (
 WHERE rn = 1
 """
 
+STAY_LENGTH_BY_PORT_SQL = f"""
+SELECT i94port, count(*) AS arrivals, count(depdate) AS departed,
+       CAST(median(depdate - arrdate) FILTER (WHERE depdate >= arrdate) AS DOUBLE) AS median_stay_days
+FROM ({STAGED_ARRIVALS_SQL}) AS s GROUP BY i94port
+"""
+
+OVERSTAYS_BY_COUNTRY_SQL = f"""
+WITH today AS (SELECT last_day(max(make_date(i94yr::INT, i94mon::INT, 1))) AS day FROM arrivals),
+records AS (
+  SELECT i94res, i94visa,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN TRY_STRPTIME(dtaddto, '%m%d%Y')::DATE END AS until,
+         CASE WHEN depdate < arrdate THEN NULL ELSE DATE '1960-01-01' + depdate END AS gone
+  FROM ({LATEST_RECORD_PER_CICID_SQL}) AS l),
+judged AS (
+  SELECT i94res, i94visa,
+         CASE WHEN until IS NULL THEN 'no_limit' WHEN gone <= until THEN 'in_time' WHEN gone > until THEN 'late'
+              WHEN until < (SELECT day FROM today) THEN 'overdue' ELSE 'allowed' END AS state
+  FROM records)
+SELECT i94res, i94visa, (SELECT min(country) FROM countries WHERE country_code = i94res) AS country, count(*) AS arrivals,
+       count(*) FILTER (WHERE state = 'no_limit') AS no_limit, count(*) FILTER (WHERE state = 'in_time') AS left_in_time,
+       count(*) FILTER (WHERE state = 'late') AS left_late, count(*) FILTER (WHERE state = 'overdue') AS overdue,
+       count(*) FILTER (WHERE state = 'allowed') AS still_allowed
+FROM judged GROUP BY i94res, i94visa
+"""
+
 _TEMPERATURE_COLUMNS = ["dt", "AverageTemperature", "AverageTemperatureUncertainty", "City", "Country", "Latitude", "Longitude"]
 
 

@@ -34,6 +34,8 @@ CASES = {
     "arrival_trends": (jobs.arrival_trends, ref.ARRIVAL_TRENDS_SQL),
     "star_example_query": (jobs.star_example_query, ref.STAR_EXAMPLE_SQL),
     "stay_length_by_visa": (jobs.stay_length_by_visa, ref.STAY_LENGTH_BY_VISA_SQL),
+    "stay_length_by_port": (jobs.stay_length_by_port, ref.STAY_LENGTH_BY_PORT_SQL),
+    "overstays_by_country": (jobs.overstays_by_country, ref.OVERSTAYS_BY_COUNTRY_SQL),
     "late_rows_by_extract": (jobs.late_rows_by_extract, ref.LATE_ROWS_BY_EXTRACT_SQL),
     "parse_text_dates": (jobs.parse_text_dates, ref.TEXT_DATES_SQL),
     "latest_record_per_cicid": (jobs.latest_record_per_cicid, ref.LATEST_RECORD_PER_CICID_SQL),
