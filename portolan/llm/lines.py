@@ -1,25 +1,24 @@
 """Fuzzy removal of repeated lines, with DataFrame functions only.
 
-Lines are normalised (lower case, letters and digits only) and given a SimHash over their
-words. Lines whose fingerprints differ in few bits share a pigeonhole block and are joined
-there, then verified by edit similarity. Of every group connected by such links the first
-occurrence stays, by document id and line number.
+Lines are normalised (lower case, letters and digits only) and grouped by that text. Longer lines that are near copies are found by a sketch: the smallest hashes of
+their pairs of neighbouring words. Lines that have two neighbouring hashes of the sketch in
+common share a bucket and are joined there, then verified by edit similarity. Of every group
+connected by such links the first occurrence stays, by document id and line number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.blocks import bucket_keys
 from portolan.llm.components import connected_components
+from portolan.llm.text import with_value
 from portolan.session import shared_dir
 
-# Bits of a counter; three stand side by side in a long.
-_LANE = 21
-_BUCKET_ROWS = 64
+# Hashes in a sketch. With 12, over 98% of lines of ten words and more share a bucket with a copy in which 15% of the words differ.
+_SKETCH = 12
+# Between words, and after each character of scripts that put no spaces between words.
+_WORD_END = r" |(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?! |$)"
 # Most line addresses that are broadcast: 24 megabytes of longs.
 _BROADCAST_LINES = 1_000_000
 
@@ -30,24 +29,11 @@ def normalised_lines(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(text.cast("string"), r"[^\p{L}\p{M}\p{N}\n]+", " ")), "\n")
 
 
-def with_simhash(lines: DataFrame, min_words: int = 1) -> DataFrame:
-    """``doc``, ``line_no``, ``line`` and the 63-bit SimHash of the words of ``normal``, for lines
-    with at least ``min_words`` words.
-
-    Each bit is the majority over the words' hashes. A long counts three of them side by
-    side, 21 bits for each, so that 21 plain sums count all."""
-    words = lines.select("doc", "line_no", "line", F.explode(F.split("normal", " ")).alias("word"))
-    words = words.select("doc", "line_no", "line", F.xxhash64("word").alias("hash"))
-    low = F.lit(sum(1 << (_LANE * k) for k in range(3)))
-    sums = [F.coalesce(F.try_sum(F.shiftrightunsigned("hash", s).bitwiseAND(low)), F.lit(0)).alias(f"s{s}") for s in range(_LANE)]
-    counted = words.groupBy("doc", "line_no", "line").agg(F.count("*").alias("words"), *sums)
-
-    def bit(shift: int, lane: int) -> Column:
-        ones = F.shiftrightunsigned(f"s{shift}", _LANE * lane).bitwiseAND(F.lit((1 << _LANE) - 1).cast("long"))
-        return (ones * 2 > F.col("words")).cast("long") * F.lit(1 << (_LANE * lane + shift)).cast("long")
-
-    bits = reduce(lambda a, b: a.bitwiseOR(b), (bit(s, k) for k in range(3) for s in range(_LANE)))
-    return counted.where(F.col("words") >= min_words).select("doc", "line_no", "line", bits.alias("simhash"))
+def sketch(normal: Column) -> Column:
+    """The smallest distinct hashes of the pairs of neighbouring words, in order; the line's ends count as words."""
+    end = F.array(F.lit(""))
+    pairs = with_value(F.split(normal, _WORD_END), lambda w: F.zip_with(F.concat(end, w), F.concat(w, end), lambda x, y: F.xxhash64(x, y)))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, _SKETCH)
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -59,14 +45,15 @@ def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3, max_bits: int = 3, min_similarity: float = 0.8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3, min_chars: int = 20, min_similarity: float = 0.8
 ) -> DataFrame:
-    """The occurrences to remove: ``doc``, ``line_no``; the first of each connected group is not among them."""
+    """The occurrences to remove: ``doc``, ``line_no``; the first of each connected group is not among them.
+
+    Exact repeats count from ``min_words`` words, near copies from ``min_chars`` characters of normalised text."""
     shared_dir(docs.sparkSession)
-    slim = with_simhash(line_table(docs, id_col, text_col), min_words).checkpoint()
-    distinct = slim.groupBy("line").agg(F.min("simhash").alias("simhash"), F.min(F.struct("doc", "line_no")).alias("first"))
-    distinct = distinct.checkpoint()
-    links = _similar(distinct, docs, id_col, text_col, max_bits, min_similarity)
+    slim = line_table(docs, id_col, text_col).where(F.size(F.split("normal", " ")) >= min_words).select("doc", "line_no", "line").checkpoint()
+    distinct = slim.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("first")).checkpoint()
+    links = _similar(line_table(docs, id_col, text_col).where(F.length("normal") >= min_chars), distinct, min_similarity)
     groups = connected_components(links).checkpoint()
     first = groups.join(distinct, groups["node"] == distinct["line"]).groupBy("component").agg(F.min("first").alias("group_first"))
     linked = groups.join(first, "component").select(F.col("node").alias("line"), "group_first")
@@ -74,59 +61,58 @@ def repeated_lines(
     return slim.join(kept, "line").where(F.struct("doc", "line_no") != F.col("kept")).select("doc", "line_no")
 
 
-def _similar(distinct: DataFrame, docs: DataFrame, id_col: str, text_col: str, max_bits: int, min_similarity: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all lines which are near in bits and in edit distance.
-
-    Only lines with a neighbour within ``max_bits`` have their text fetched. In each bucket
-    all are compared with its smallest line first. Then each line is verified against its
-    nearest line of another group, and groups merge, until a pass finds no link; only the
-    pairs that are still between groups are then verified in full. So a large group of near
-    copies costs a few verified pairs per line, and no link between groups is missed."""
-    keys = bucket_keys("simhash", max_bits, distinct.count(), _BUCKET_ROWS)
-    dealt = distinct.select("line", "simhash", F.explode(keys).alias("bucket"))
-
-    def close(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
-
-    other = dealt.select(F.col("line").alias("other"), F.col("simhash").alias("other_hash"), "bucket")
-    near = dealt.join(other, (dealt["bucket"] == other["bucket"]) & (dealt["line"] != other["other"]) & close("simhash", "other_hash"), "left_semi")
-    near = near.checkpoint()
-    wanted = near.select("line").distinct().join(distinct, "line").select("line", "first.doc", "first.line_no")
-    wanted = wanted.checkpoint()
+def _similar(lines: DataFrame, distinct: DataFrame, min_similarity: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all lines which share a bucket and are near in edit distance.
+
+    Only lines with a likely partner have their text fetched. In each bucket all are compared
+    with its smallest line first. Then each line is verified against its likeliest partner of
+    another group, and groups merge, until a pass finds no link; only the pairs that are still
+    between groups are then verified in full. So a large group of near copies costs a few
+    verified pairs per line, and no link between groups is missed."""
+    hashes = lines.select("line", F.length("normal").alias("length"), sketch(F.col("normal")).alias("hashes")).dropDuplicates(["line"])
+    marks = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(h, F.lit(64)).cast("int"))))
+    ring = F.zip_with("hashes", F.concat(F.slice("hashes", 2, _SKETCH), F.slice("hashes", 1, 1)), lambda x, y: F.xxhash64(x, y))
+    dealt = hashes.select("line", "length", marks.alias("marks"), F.explode(F.array_distinct(ring)).alias("bucket")).checkpoint()
+
+    def likely(a: str, b: str) -> Column:
+        """Lengths that allow the similarity, and two fifths of the sketch in common."""
+        lengths = F.least(f"length{a}", f"length{b}") >= F.greatest(f"length{a}", f"length{b}") * (min_similarity - 1e-9)
+        common = F.bit_count(F.col(f"marks{a}").bitwiseAND(F.col(f"marks{b}")))
+        return lengths & (common * 5 >= 2 * F.least(F.bit_count(f"marks{a}"), F.bit_count(f"marks{b}")))
+
+    other = dealt.select(*(F.col(c).alias(f"{c}_b") for c in dealt.columns))
+    near = dealt.join(other, (F.col("bucket") == F.col("bucket_b")) & (F.col("line") != F.col("line_b")) & likely("", "_b"), "left_semi").checkpoint()
+    wanted = near.select("line").distinct().join(distinct, "line").select("first.doc", "first.line_no").checkpoint()
     wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_LINES else wanted
-    texts = docs.select(F.col(id_col).alias("doc"), F.posexplode(normalised_lines(F.col(text_col))).alias("line_no", "raw"))
-    texts = texts.join(wanted, ["doc", "line_no"]).select("line", F.btrim("raw").alias("normal")).where(F.xxhash64("normal") == F.col("line"))
-    texts = texts.dropDuplicates(["line"]).checkpoint()
+    texts = lines.join(wanted, ["doc", "line_no"]).select("line", "normal").dropDuplicates(["line"]).checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         sides = [texts.select(F.col("line").alias(side), F.col("normal").alias(f"text_{side}")) for side in "ab"]
         both = pairs.join(sides[0], "a").join(sides[1], "b")
-        longest = "greatest(length(text_a), length(text_b))"
-        allowed = f"cast(floor({1 - min_similarity:.6f} * {longest} + 1e-9) as int)"
-        short_enough = F.expr(f"{longest} - least(length(text_a), length(text_b)) <= {allowed}")
-        return both.where(short_enough & F.expr(f"levenshtein(text_a, text_b, {allowed}) >= 0")).select("a", "b")
-
-    smallest = near.groupBy("bucket").agg(F.min(F.struct("line", "simhash")).alias("s"))
-    spokes = near.join(smallest, "bucket").select(F.col("s.line").alias("a"), F.col("line").alias("b"), "simhash", F.col("s.simhash").alias("hub"))
-    found = verified(spokes.where((F.col("a") != F.col("b")) & close("simhash", "hub")).select("a", "b").distinct()).checkpoint()
+        allowed = f"cast(floor({1 - min_similarity:.6f} * greatest(length(text_a), length(text_b)) + 1e-9) as int)"
+        return both.where(F.expr(f"levenshtein(text_a, text_b, {allowed}) >= 0")).select("a", "b")
+
+    smallest = near.groupBy("bucket").agg(F.min(F.struct("line", "length", "marks")).alias("s"))
+    smallest = smallest.select("bucket", *(F.col(f"s.{c}").alias(f"{c}_b") for c in ("line", "length", "marks")))
+    spokes = near.join(smallest, "bucket").where((F.col("line") != F.col("line_b")) & likely("", "_b"))
+    found = verified(spokes.select(F.col("line").alias("a"), F.col("line_b").alias("b")).distinct()).checkpoint()
     while True:
-        across = _between_groups(near, connected_components(found), max_bits)
-        nearest = across.groupBy("a").agg(F.min(F.struct("bits", "b")).alias("n")).select("a", F.col("n.b").alias("b"))
-        more = verified(nearest).checkpoint()
+        across = _between_groups(near, connected_components(found), likely("_a", "_b")).checkpoint()
+        likeliest = across.groupBy("a").agg(F.max(F.struct("common", "b")).alias("n")).select("a", F.col("n.b").alias("b"))
+        more = verified(likeliest).checkpoint()
         if more.isEmpty():
-            return found.union(verified(across.select("a", "b").where("a < b").distinct()))
+            return found.union(verified(across.select("a", "b").where("a < b")))
         found = found.union(more)
 
 
-def _between_groups(near: DataFrame, groups: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines in one bucket but different groups, with the ``bits`` they differ in."""
-    held = near.join(groups, near["line"] == groups["node"], "left").select("line", "simhash", "bucket", F.coalesce("component", "line").alias("held"))
+def _between_groups(near: DataFrame, groups: DataFrame, likely: Column) -> DataFrame:
+    """Likely pairs ``a``, ``b`` of lines in one bucket but different groups, with the buckets they have in ``common``."""
+    held = near.join(groups, near["line"] == groups["node"], "left").select(*near.columns, F.coalesce("component", "line").alias("held"))
     mixed = held.groupBy("bucket").agg(F.min("held").alias("low"), F.max("held").alias("high")).where("low < high").select("bucket")
     held = held.join(mixed, "bucket").checkpoint()
     left, right = (held.select(*(F.col(c).alias(f"{c}_{s}") for c in held.columns)) for s in "ab")
-    bits = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b")))
-    pairs = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("held_a") != F.col("held_b")) & (bits <= max_bits))
-    return pairs.select(F.col("line_a").alias("a"), F.col("line_b").alias("b"), bits.alias("bits"))
+    pairs = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("held_a") != F.col("held_b")) & likely)
+    return pairs.groupBy(F.col("line_a").alias("a"), F.col("line_b").alias("b")).agg(F.count("*").alias("common"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:

@@ -8,15 +8,26 @@ def test_exact_and_near_copies_of_lines_go(spark):
     line = sentence(11, 120)
     near = line.replace(line.split()[60], "changed", 1)
     texts = [f"{line}\nFirst  document ends here", "Something else\n" + line.upper() + "!", f"{near}\nyes\nyes", sentence(12, 120)]
-    found = without_repeated_lines(documents(spark, texts), max_bits=7).orderBy("doc_id").collect()
+    found = without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
     assert [r.text for r in found] == [texts[0], "Something else", "yes\nyes", texts[3]]
     assert [r.lines_removed for r in found] == [0, 1, 1, 0]
 
 
+def test_near_copies_of_ordinary_lines_go(spark):
+    lines = [sentence(100 + n, n) for n in range(10, 41)]
+    copies = []
+    for line in lines:
+        words = line.split()
+        words[len(words) // 3] = "changed"
+        copies.append(" ".join(words))
+    gone = repeated_lines(documents(spark, lines + copies)).collect()
+    assert sorted(r.doc for r in gone) == list(range(len(lines), 2 * len(lines)))
+
+
 def test_copies_group_across_many_variants(spark):
     words = sentence(2, 200).split()
     texts = [" ".join(words[:i] + [f"v{i}"] + words[i + 1 :]) for i in range(0, 200, 5)]
-    gone = repeated_lines(documents(spark, texts), max_bits=7)
+    gone = repeated_lines(documents(spark, texts))
     assert sorted(r.doc for r in gone.collect()) == list(range(1, len(texts)))
 
 
