@@ -1,6 +1,7 @@
 """Fuzzy removal of repeated lines, with DataFrame functions only.
 
-Lines are normalised (lower case, letters and digits only) and grouped by that text. Longer lines that are near copies are found by a sketch: the smallest hashes of
+Lines are normalised (lower case, letters and digits only) and grouped by that text at any
+length. Longer lines that are near copies are found by a sketch: the smallest hashes of
 their pairs of neighbouring words. Lines that have two neighbouring hashes of the sketch in
 common share a bucket and are joined there, then verified by edit similarity. Of every group
 connected by such links the first occurrence stays, by document id and line number.
@@ -45,13 +46,13 @@ def line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 3, min_chars: int = 20, min_similarity: float = 0.8
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_similarity: float = 0.8
 ) -> DataFrame:
     """The occurrences to remove: ``doc``, ``line_no``; the first of each connected group is not among them.
 
-    Exact repeats count from ``min_words`` words, near copies from ``min_chars`` characters of normalised text."""
+    Exact repeats count at any length, near copies from ``min_chars`` characters of normalised text."""
     shared_dir(docs.sparkSession)
-    slim = line_table(docs, id_col, text_col).where(F.size(F.split("normal", " ")) >= min_words).select("doc", "line_no", "line").checkpoint()
+    slim = line_table(docs, id_col, text_col).select("doc", "line_no", "line").checkpoint()
     distinct = slim.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("first")).checkpoint()
     links = _similar(line_table(docs, id_col, text_col).where(F.length("normal") >= min_chars), distinct, min_similarity)
     groups = connected_components(links).checkpoint()
@@ -118,8 +119,8 @@ def _between_groups(near: DataFrame, groups: DataFrame, likely: Column) -> DataF
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **rules) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text_col``, and how many: ``lines_removed``.
 
-    ``rules`` are those of ``repeated_lines``. Lines of fewer than ``min_words`` words always
-    stay, as do null and empty texts. A document keeps its row even when all its lines go;
+    ``rules`` are those of ``repeated_lines``. Lines without letters and digits always stay,
+    as do null and empty texts. A document keeps its row even when all its lines go;
     its text is then empty. Ids should be unique: rows that share an id lose the same line
     numbers. Other columns pass through untouched; an input column ``lines_removed`` is replaced.
     """

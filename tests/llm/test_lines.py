@@ -9,8 +9,8 @@ def test_exact_and_near_copies_of_lines_go(spark):
     near = line.replace(line.split()[60], "changed", 1)
     texts = [f"{line}\nFirst  document ends here", "Something else\n" + line.upper() + "!", f"{near}\nyes\nyes", sentence(12, 120)]
     found = without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
-    assert [r.text for r in found] == [texts[0], "Something else", "yes\nyes", texts[3]]
-    assert [r.lines_removed for r in found] == [0, 1, 1, 0]
+    assert [r.text for r in found] == [texts[0], "Something else", "yes", texts[3]]
+    assert [r.lines_removed for r in found] == [0, 1, 2, 0]
 
 
 def test_near_copies_of_ordinary_lines_go(spark):
@@ -24,6 +24,14 @@ def test_near_copies_of_ordinary_lines_go(spark):
     assert sorted(r.doc for r in gone) == list(range(len(lines), 2 * len(lines)))
 
 
+def test_exact_repeats_go_at_any_length(spark):
+    # Lines made up for the test; the Chinese ones have no spaces, and the last differs in one character.
+    line = "我们明天早上在河边的石桥上见面然后一起去看那座旧房子里的画"
+    texts = ["Menu\nRead more", "menu!\nmore", line, line, line.replace("旧", "新")]
+    found = without_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "more", line, "", ""]
+
+
 def test_copies_group_across_many_variants(spark):
     words = sentence(2, 200).split()
     texts = [" ".join(words[:i] + [f"v{i}"] + words[i + 1 :]) for i in range(0, 200, 5)]
