@@ -4,7 +4,9 @@ A sample of the vectors is halved again and again, always evenly, until lists ha
 size asked for; the means of the parts are the centroids. Every vector goes to the list of
 its nearest centroid and, near a boundary, to further lists whose distance is within a
 ratio of the nearest. A query finds its centroids through a neighbour graph held in memory
-and keeps those within a distance ratio. Lists and queries then meet by shuffle, long lists
+and keeps those within a distance ratio. How many it needs depends on the table, so that is
+measured first: some queries are compared with all rows, and the limits are set to reach
+the lists that hold their true neighbours. Lists and queries then meet by shuffle, long lists
 in parts, and are compared exactly.
 """
 
@@ -114,6 +116,30 @@ def best_matches(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
 
 
+def search_limits(
+    graph: CentroidGraph, queries: np.ndarray, neighbours: list[np.ndarray], copies: int, boundary_ratio: float, recall: float
+) -> tuple[int, float]:
+    """How many lists, and up to which distance ratio, unit ``queries`` must search to meet ``recall`` of their ``neighbours``.
+
+    ``neighbours`` holds the unit vectors of the true neighbours of each query."""
+    places, ratios = [], []
+    for query, near in zip(queries, neighbours):
+        distance = _distance(graph.centroids @ query)
+        place = np.empty(len(distance), int)
+        place[np.argsort(distance, kind="stable")] = np.arange(1, len(distance) + 1)
+        for vector in near:
+            held, apart = graph.nearest(vector, copies)
+            held = held[apart <= boundary_ratio * apart[0] + 1e-9]
+            first = held[np.argmin(place[held])]
+            places.append(place[first])
+            ratios.append(distance[first] / max(distance.min(), 1e-9))
+    if not places:
+        return 1, 1.0
+    # Each limit may lose half of what may be missed.
+    at = (1 + recall) / 2
+    return int(np.quantile(places, at, method="higher")), float(np.quantile(ratios, at, method="higher"))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -127,6 +153,8 @@ def nearest_neighbours(
     boundary_ratio: float = 1.15,
     probes: int = 96,
     probe_ratio: float = 2.0,
+    recall: float = 0.95,
+    measured_queries: int = 200,
 ) -> DataFrame:
     """The ``count`` nearest other rows found for each row that ``is_query`` picks, among all rows.
 
@@ -134,7 +162,9 @@ def nearest_neighbours(
     precision; ties go to the smaller id. Null and zero vectors, those with null or
     non-finite components and those of another length than most take no part. Rows that
     share an id count once in a result. ``sample_rows`` bounds the rows that centroids are
-    fitted on; every row is indexed and every list searched whole."""
+    fitted on; every row is indexed and every list searched whole. ``probes`` and
+    ``probe_ratio`` are the least limits of the search; they rise until about
+    ``measured_queries`` queries find ``recall`` of their neighbours among all rows."""
     spark = vectors.sparkSession
     shared_dir(spark)
     value = F.col(vector_col).cast("array<double>")
@@ -150,7 +180,11 @@ def nearest_neighbours(
     sample = np.array([r.v for r in sorted(drawn)]).reshape(-1, sizes.width)
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True) if len(sample) else np.eye(1, sizes.width)
     lists = min(max_lists, max(1, rows // list_rows), max(1, len(sample) // 4))
-    graph = send(spark, CentroidGraph(balanced_centroids(np.unique(sample, axis=0), lists)))
+    centroids = CentroidGraph(balanced_centroids(np.unique(sample, axis=0), lists))
+    graph = send(spark, centroids)
+    if len(centroids.centroids) > probes:
+        needed = search_limits(centroids, *_true_neighbours(usable, count, measured_queries), copies, boundary_ratio, recall)
+        probes, probe_ratio = max(probes, needed[0]), max(probe_ratio, needed[1])
 
     def placed(limit: int, ratio: float):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,3 +229,27 @@ def nearest_neighbours(
     best = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+
+def _true_neighbours(usable: DataFrame, count: int, measured: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """About ``measured`` queries and their ``count`` nearest rows among all, as unit vectors."""
+    asked = usable.where("query").select("id", "v")
+    drawn = asked.orderBy(F.xxhash64("id"), "id").limit(measured).collect()
+    if not drawn:
+        return np.zeros((0, 1)), []
+    queries, query_ids = np.array([r.v for r in drawn]), np.array([r.id for r in drawn])
+    sent = send(usable.sparkSession, (queries, query_ids))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = best_matches(*received(sent), _unit(batch.column(1)), batch.column(0).to_numpy(), count)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["query", "id", "score"])
+
+    found = usable.select("id", "v").mapInArrow(compared, "query long, id long, score double").groupBy("query", "id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= count).select("query", "id")
+    near: dict[int, list] = {}
+    for row in usable.select("id", "v").join(F.broadcast(best), "id").collect():
+        near.setdefault(row.query, []).append(np.array(row.v) / np.linalg.norm(row.v))
+    return queries / np.linalg.norm(queries, axis=1, keepdims=True), [np.array(near.get(i, [])) for i in query_ids.tolist()]

@@ -117,6 +117,17 @@ def test_neighbours_equal_brute_force(spark):
     assert neighbours.nearest_neighbours(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_widens_until_neighbours_are_found(spark):
+    vectors = np.random.default_rng(4).normal(size=(3000, 24))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 50 == 0, list_rows=12, probes=4).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = unit[::50] @ unit.T
+    score[np.arange(60), np.arange(0, 3000, 50)] = -9
+    true = {(50 * i, j) for i, row in enumerate(np.argsort(-score, axis=1)[:, :5].tolist()) for j in row}
+    assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     # Labels and texts made up for the test: "vileword" marks toxic texts, "###" poor ones.
     texts = [sentence(i, 40) + " vileword" * (i % 3 == 0) + " word###" * (i % 4 == 0) for i in range(400)]
