@@ -54,9 +54,10 @@ class Hmm:
 def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
     """One Baum-Welch expectation: how often states start, follow each other and emit classes.
 
+    The last number is the log likelihood of the sequences under ``model``.
     Long texts are cut into pieces of 128 tokens that are treated as texts of their own."""
     states, classes = model.emit.shape
-    total = np.zeros(states + states * states + states * classes)
+    total = np.zeros(states + states * states + states * classes + 1)
     pieces = [s[i : i + _PIECE] for s in sequences for i in range(0, len(s), _PIECE)]
     by_class = np.vstack([model.emit.T, np.ones(states)])
     for first in range(0, len(pieces), 2048):
@@ -88,7 +89,8 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
         moves = ahead[:-1].reshape(-1, states).T @ after[1:].reshape(-1, states)
         total[states : states + states * states] += (moves * model.move).ravel()
         emits = [np.bincount(tokens.ravel(), share[:, :, k].ravel(), classes + 1)[:classes] for k in range(states)]
-        total[states + states * states :] += np.concatenate(emits)
+        total[states + states * states : -1] += np.concatenate(emits)
+        total[-1] += np.log(scale).sum()
     return total
 
 
@@ -140,7 +142,7 @@ def score_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     states: int = 6,
-    passes: int = 2,
+    settled: float = 1e-4,
     own_classes: int = 1000,
     shared_classes: int = 1024,
     common_words: int = 200_000,
@@ -154,8 +156,8 @@ def score_documents(
     repeated rows are scored each; without training documents all tokens are unknown.
 
     Counts of the ``common_words`` most frequent words are broadcast; those of all others
-    are joined. A sample of 2,000 documents gives the states they start from; each of the
-    ``passes`` then covers all training documents.
+    are joined. Training starts from random states and passes over all training documents
+    until the log likelihood rises by no more than its share ``settled``.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -208,7 +210,7 @@ def score_documents(
     fields.append("rare array<struct<token:string,times:bigint>>")
     prepared = slim.mapInArrow(classed, ", ".join(fields)).checkpoint()
 
-    model = _train(prepared.where("trained_on").select("classes"), sizes, states, passes, seed)
+    model = _train(prepared.where("trained_on").select("classes"), sizes, states, settled, seed)
     fitted = send(spark, model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,25 +234,23 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), "<u2").astype(np.int64) for x in column]
 
 
-def _train(texts: DataFrame, sizes: np.ndarray, states: int, passes: int, seed: int) -> Hmm:
-    """Baum-Welch over all ``classes`` sequences, from states found on a sample of them."""
-    model = Hmm.random(states, sizes, seed)
-    rows = max(1, texts.count())
-    sample = [np.frombuffer(r.classes, "<u2").astype(np.int64) for r in texts.sample(min(1.0, 2000 / rows), seed=seed).select(F.substring("classes", 1, 2048).alias("classes")).collect()]
-    for _ in range(12 if sample else 0):
-        model = Hmm.from_counts(expected_counts(model, sample), states, sizes)
-    for _ in range(passes):
+def _train(texts: DataFrame, sizes: np.ndarray, states: int, settled: float, seed: int) -> Hmm:
+    """Baum-Welch over all ``classes`` sequences until the likelihood settles."""
+    model, before = Hmm.random(states, sizes, seed), -np.inf
+    while True:
         current = send(texts.sparkSession, model)
 
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(batches: Iterator[pa.RecordBatch], current=current) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
                 total = total + expected_counts(received(current), _sequences(batch.column(0)))
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(np.atleast_1d(total)[at])], ["place", "n"])
 
-        counts = np.zeros(states + states * states + states * len(sizes))
+        counts = np.zeros(states + states * states + states * len(sizes) + 1)
         for row in texts.mapInArrow(counted, "place long, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():
             counts[row.place] = row.n
-        model = Hmm.from_counts(counts, states, sizes)
-    return model
+        model, likelihood = Hmm.from_counts(counts[:-1], states, sizes), counts[-1]
+        if likelihood - before <= settled * abs(likelihood):
+            return model
+        before = likelihood

@@ -66,6 +66,16 @@ def test_forward_recursion_equals_sum_over_paths():
         assert score == pytest.approx(np.log10(total))
 
 
+def test_training_covers_whole_texts_until_it_settles(spark):
+    # Class numbers made up for the test: class 3 stands only far into the texts, and always after class 2.
+    texts = [np.array([0, 1] * 600 + [2, 3] * 600) for _ in range(4)]
+    frame = spark.createDataFrame([(t.astype("<u2").tobytes(),) for t in texts], "classes binary")
+    model = language_model._train(frame, np.bincount(np.concatenate(texts)).astype(float), 4, 1e-4, 0)
+    counts = language_model.expected_counts(model, texts)
+    again = language_model.Hmm.from_counts(counts[:-1], 4, np.full(4, 2400.0))
+    assert language_model.expected_counts(again, texts)[-1] - counts[-1] <= 1e-3 * abs(counts[-1])
+
+
 @pytest.mark.parametrize("common", [3, 1000])
 def test_unigram_scores_equal_brute_force(spark, common):
     texts = odd_texts() + [sentence(i, 40) for i in range(12)]
