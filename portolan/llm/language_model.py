@@ -55,21 +55,23 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
     """One Baum-Welch expectation: how often states start, follow each other and emit classes.
 
     The last number is the log likelihood of the sequences under ``model``.
-    Long texts are cut into pieces of 128 tokens that are treated as texts of their own."""
+    Long texts are cut into pieces that overlap by a token, so every move counts once. Only the
+    first piece of a text counts as a start; others begin as states are spread in the long run."""
     states, classes = model.emit.shape
     total = np.zeros(states + states * states + states * classes + 1)
-    pieces = [s[i : i + _PIECE] for s in sequences for i in range(0, len(s), _PIECE)]
+    pieces = [(s[max(0, i - 1) : i + _PIECE], i == 0) for s in sequences for i in range(0, len(s), _PIECE)]
+    spread = np.linalg.matrix_power(model.move, 1024)[0]
     by_class = np.vstack([model.emit.T, np.ones(states)])
     for first in range(0, len(pieces), 2048):
-        some = sorted(pieces[first : first + 2048], key=len, reverse=True)
-        lengths = np.array([len(p) for p in some])
+        some = sorted(pieces[first : first + 2048], key=lambda p: len(p[0]), reverse=True)
+        lengths, opens = np.array([len(p) for p, _ in some]), np.array([first_piece for _, first_piece in some])
         tokens = np.full((lengths[0], len(some)), classes)
-        for i, piece in enumerate(some):
+        for i, (piece, _) in enumerate(some):
             tokens[: len(piece), i] = piece
         inside = tokens < classes
         emitted = by_class[tokens]
         ahead, scale = np.empty(emitted.shape), np.empty(tokens.shape)
-        now = model.start * emitted[0]
+        now = np.where(opens[:, None], model.start, spread) * emitted[0]
         for t in range(len(tokens)):
             if t:
                 now = (now @ model.move) * emitted[t]
@@ -85,12 +87,14 @@ def expected_counts(model: Hmm, sequences: list[np.ndarray]) -> np.ndarray:
                 back = np.where(inside[t][:, None], after[t] @ model.move.T, 1.0)
         share *= inside[:, :, None]
         after *= inside[:, :, None]
+        # The first token of a later piece was counted with the piece before.
+        share[0, ~opens] = 0
         total[:states] += share[0].sum(0)
         moves = ahead[:-1].reshape(-1, states).T @ after[1:].reshape(-1, states)
         total[states : states + states * states] += (moves * model.move).ravel()
         emits = [np.bincount(tokens.ravel(), share[:, :, k].ravel(), classes + 1)[:classes] for k in range(states)]
         total[states + states * states : -1] += np.concatenate(emits)
-        total[-1] += np.log(scale).sum()
+        total[-1] += np.log(scale[1:]).sum() + np.log(scale[0, opens]).sum()
     return total
 
 

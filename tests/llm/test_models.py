@@ -66,6 +66,14 @@ def test_forward_recursion_equals_sum_over_paths():
         assert score == pytest.approx(np.log10(total))
 
 
+def test_cuts_lose_no_move_and_add_no_start():
+    draw = np.random.default_rng(6)
+    model = language_model.Hmm(*(x / x.sum(-1, keepdims=True) for x in (draw.random(3), draw.random((3, 3)), draw.random((3, 4)))))
+    texts = [draw.integers(0, 4, n) for n in (1, 128, 129, 700)]
+    start, move, emit, _ = np.split(language_model.expected_counts(model, texts), [3, 12, 24])
+    assert (start.sum(), move.sum(), emit.sum()) == pytest.approx((4, 954, 958))
+
+
 def test_training_covers_whole_texts_until_it_settles(spark):
     # Class numbers made up for the test: class 3 stands only far into the texts, and always after class 2.
     texts = [np.array([0, 1] * 600 + [2, 3] * 600) for _ in range(4)]
