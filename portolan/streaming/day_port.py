@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.dates import sas_date
-from portolan.session import table_path
 from portolan.streaming.common import (
     any_of,
-    earlier_batches,
+    merge_batches,
+    null_safe_equal,
     read_arrivals_stream,
+    read_batches,
     run_until_caught_up,
     write_batch,
 )
@@ -25,6 +26,8 @@ from portolan.streaming.common import (
 TRIPLES = "day_port_admissions"
 DELTAS = "day_port_count_deltas"
 KEY = ("arrival_date", "i94port", "cicid")
+TRIPLES_SCHEMA = "arrival_date date, i94port string, cicid bigint, arrival_month string"
+DELTAS_SCHEMA = "arrival_date date, i94port string, added bigint"
 
 
 def _triples(batch: DataFrame) -> DataFrame:
@@ -39,21 +42,14 @@ def _triples(batch: DataFrame) -> DataFrame:
 
 def count_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     spark = batch.sparkSession
+    merge_batches(spark, root, TRIPLES, TRIPLES_SCHEMA, batch_id, ("arrival_month",))
+    merge_batches(spark, root, DELTAS, DELTAS_SCHEMA, batch_id)
     triples = _triples(batch)
     months = [r.arrival_month for r in triples.select("arrival_month").distinct().collect()]
-    in_months = any_of(
-        [F.col("arrival_month") == m if m is not None else F.col("arrival_month").isNull() for m in months]
-    )
-    prior = earlier_batches(spark, root, TRIPLES, batch_id, in_months)
-    fresh = triples
-    if prior is not None:
-        prior = prior.select("arrival_month", *KEY)
-        cond = (triples["arrival_month"].eqNullSafe(prior["arrival_month"])) & (
-            triples["arrival_date"].eqNullSafe(prior["arrival_date"])
-        ) & (triples["i94port"].eqNullSafe(prior["i94port"])) & (triples["cicid"].eqNullSafe(prior["cicid"]))
-        fresh = triples.join(prior, cond, "left_anti")
-    write_batch(fresh, root, TRIPLES, batch_id, ("arrival_month",))
-    stored = spark.read.parquet(table_path(root, TRIPLES)).where(F.col("batch_id") == batch_id)
+    in_months = any_of([F.col("arrival_month").eqNullSafe(F.lit(m)) for m in months])
+    prior = read_batches(spark, root, TRIPLES, TRIPLES_SCHEMA, before=batch_id).where(in_months)
+    fresh = triples.join(prior, null_safe_equal(triples, prior, ("arrival_month", *KEY)), "left_anti")
+    stored = write_batch(fresh, root, TRIPLES, batch_id, ("arrival_month",))
     deltas = stored.groupBy("arrival_date", "i94port").agg(F.count(F.lit(1)).alias("added"))
     write_batch(deltas, root, DELTAS, batch_id)
 
@@ -69,5 +65,4 @@ def stream_arrivals_by_day_port(
 
 def running_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct admissions per (arrival_date, i94port) so far."""
-    deltas = spark.read.parquet(table_path(root, DELTAS))
-    return deltas.groupBy("arrival_date", "i94port").agg(F.sum("added").cast("bigint").alias("arrivals"))
+    return read_batches(spark, root, DELTAS, DELTAS_SCHEMA).groupBy("arrival_date", "i94port").agg(F.sum("added").cast("bigint").alias("arrivals"))

@@ -12,39 +12,32 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from portolan.plans.fact import FACT_COLUMNS, Lookups, fact_immigration
 from portolan.plans.refresh import GROWING, ensure_static_lookups
-from portolan.session import table_path
 from portolan.sources.tables import Sources
-from portolan.streaming.common import BATCH, earlier_batches, read_arrivals_stream, run_until_caught_up, write_batch
+from portolan.streaming.common import merge_batches, read_arrivals_stream, read_batches, run_until_caught_up, write_batch
 from portolan.streaming.staging import stage_batch
 
 FACT = "immigration"
+SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in FACT_COLUMNS)
 
 
-def _stored_dimension(spark: SparkSession, root: str, name: str, upto: int) -> DataFrame:
-    return spark.read.parquet(table_path(root, name)).where(F.col(BATCH) <= upto).drop(BATCH)
-
-
-def _store_new_members(staged: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """Store, as this batch's share of dimension ``name``, members no earlier batch stored."""
+def _with_new_members(staged: DataFrame, root: str, name: str, batch_id: int) -> DataFrame:
+    """Dimension ``name`` with the members that this batch is the first to have, stored as its share."""
     build, key = GROWING[name]
-    members = build(staged)
-    prior = earlier_batches(staged.sparkSession, root, name, batch_id)
-    if prior is not None:
-        members = members.join(prior.select(key), key, "left_anti")
-    write_batch(members, root, name, batch_id)
+    members, spark = build(staged), staged.sparkSession
+    merge_batches(spark, root, name, members.schema, batch_id)
+    prior = read_batches(spark, root, name, members.schema, before=batch_id)
+    new = write_batch(members.join(prior.select(key), key, "left_anti"), root, name, batch_id)
+    return prior.unionByName(new)
 
 
 def fact_batch(batch: DataFrame, batch_id: int, root: str, static: dict[str, DataFrame]) -> None:
-    spark = batch.sparkSession
     staged = stage_batch(batch, batch_id, root)
+    merge_batches(batch.sparkSession, root, FACT, SCHEMA, batch_id)
     with ThreadPoolExecutor(max_workers=len(GROWING)) as pool:
-        for future in [pool.submit(_store_new_members, staged, root, name, batch_id) for name in GROWING]:
-            future.result()
-    growing = {name: _stored_dimension(spark, root, name, batch_id) for name in GROWING}
+        growing = dict(zip(GROWING, pool.map(lambda name: _with_new_members(staged, root, name, batch_id), GROWING)))
     lookups = Lookups(
         airport=static["airport"], bridge=static["country_temperature_mapping"], migrant=growing["migrant"],
         status=growing["status"], visa=growing["visa"], state=static["state"], time=growing["time"],
@@ -65,4 +58,4 @@ def stream_fact_immigration(
 
 
 def stored_fact(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, FACT)).select(*[name for name, _ in FACT_COLUMNS])
+    return read_batches(spark, root, FACT, SCHEMA)
