@@ -16,6 +16,7 @@ from portolan.llm import (
     lines,
     mixing,
     neighbours,
+    periodic,
     personal_data,
     quality,
     sentencepiece,
@@ -115,3 +116,25 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth one by cosine, searched among all."""
     return neighbours.nearest_neighbours(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def periodic_stretches(docs: DataFrame) -> DataFrame:
+    """How many periodic stretches each document has, the one with the most periods, and digests
+    of all of them and of the text without their repeats."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+
+    def stronger(best: Column, run: Column) -> Column:
+        more = best["length"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    held = found.withColumn("best", F.aggregate("runs", nothing, stronger))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return held.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
