@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.llm import (
+    divergence,
     language_model,
     lines,
     mixing,
@@ -138,3 +139,8 @@ def periodic_stretches(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the wording of each source is from the others of its language, and its most telling terms."""
+    return divergence.source_divergences(read_table(spark, source_dir, "documents"))
