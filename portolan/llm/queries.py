@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from portolan.llm import (
     divergence,
+    kernel_quality,
     language_model,
     lines,
     mixing,
@@ -144,3 +145,15 @@ def periodic_stretches(docs: DataFrame) -> DataFrame:
 def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the wording of each source is from the others of its language, and its most telling terms."""
     return divergence.source_divergences(read_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's probability of being marked good, learned from four fifths of the labelled ones."""
+    path = new_work_dir(spark, "text-statistics")
+    kernel_quality.with_statistics(read_table(spark, source_dir, "documents").select("doc_id", "text")).write.parquet(path)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    measured = spark.read.parquet(path).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    labels = read_table(spark, source_dir, "labels").select("doc_id", "quality")
+    model = kernel_quality.fit_quality(measured.where(~F.col("held_out")).join(labels, "doc_id"), "quality")
+    scores = kernel_quality.quality_scores(measured, model)
+    return scores.select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
