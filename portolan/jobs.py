@@ -3,7 +3,7 @@
 ``label_lines``, one Parquet file or folder each) and returns the answer as a DataFrame.
 
 Jobs that store tables write under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), in a fresh sub-folder per run.
+(``spark.checkpoint.dir``), in a fresh sub-folder per run, unless they are given a root.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.operators import clean, profile
 from portolan.operators.conform import conform_schema
 from portolan.operators.dedupe import first_per_key
-from portolan.plans import analysis, dimensions, staging
+from portolan.plans import analysis, dimensions, staging, warehouse
 from portolan.plans.bridge import bridge_country_temperature as _bridge
 from portolan.plans.star import Star
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
@@ -292,24 +292,18 @@ def arrivals_nullity_by_month(spark: SparkSession, source_dir: str) -> DataFrame
 
 # --- stored warehouse ---------------------------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage, build, store and check the ten star tables; rows stored per table."""
-    from portolan.plans import warehouse
+def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stage, build, store and check the ten star tables under ``root``; rows stored per table."""
+    return warehouse.build_warehouse(Sources(spark, source_dir), root or new_work_dir(spark, "warehouse"))
 
-    return warehouse.build_warehouse(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
 
-
-def check_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and store the star, then run every check over the stored tables."""
-    from portolan.plans import warehouse
-
-    stored = warehouse.store_star(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
+    stored = warehouse.store_star(Sources(spark, source_dir), root or new_work_dir(spark, "warehouse"))
     return warehouse.check_warehouse(stored.tables, stored.staged_arrivals)
 
 
-def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_columns(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Build and store the star, then compare stored columns and types with the declared ones."""
-    from portolan.plans import warehouse
-
-    stored = warehouse.store_star(Sources(spark, source_dir), new_work_dir(spark, "warehouse"))
+    stored = warehouse.store_star(Sources(spark, source_dir), root or new_work_dir(spark, "warehouse"))
     return warehouse.check_columns(stored.tables)

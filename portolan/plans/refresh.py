@@ -27,24 +27,12 @@ from portolan.plans.staging import (
     stage_demographics,
     stage_temperatures,
 )
+from portolan.plans.warehouse import EXTRACT, GROWING, STATIC
 from portolan.session import table_path
 from portolan.sources.store import read_stored, sink_parquet, table_exists
 from portolan.sources.tables import Sources
 from portolan.sources.versions import Parts, published_parts, read_parts, replace_parts
 
-EXTRACT = ("i94yr", "i94mon")
-
-# Dimensions that grow with arrivals, with their builders and id columns.
-GROWING = {
-    "migrant": (dims.dim_migrant, "migrant_id"),
-    "status": (dims.dim_status, "status_flag_id"),
-    "visa": (dims.dim_visa, "visa_id"),
-    "time": (dims.dim_time, "arrdate"),
-}
-# Lookups loaded once from the slowly changing sources.
-STATIC = ("airport", "temperature", "country", "state", "country_temperature_mapping")
-
-
 def extract_rows(raw: DataFrame, year: int, month: int) -> DataFrame:
     """Raw rows of one extract; a bare comparison, so it reaches the Parquet scan."""
     return raw.where((F.col("i94yr") == year) & (F.col("i94mon") == month))

@@ -55,13 +55,16 @@ class Star:
         """Sparse columns of the four cleaned sources, decided in one Spark job."""
         return sparse_columns_of({name: self.sources.table(name) for name in self.cleaned})
 
-    @cached_property
-    def staged_arrivals(self) -> DataFrame:
+    def clean_arrivals(self) -> DataFrame:
+        """Staged arrivals with every column that the star reads, not stored yet."""
         staged = stage_arrivals(self.sources.arrivals, sparse=self.sparse["arrivals"])
         # A key column that is too sparse to stage still has its place in the star, without values.
         absent = {c: F.lit(None).cast(kind) for c, kind in ARRIVALS_TYPES.items() if c in KEY_COLUMNS and c not in staged.columns}
-        staged = staged.withColumns(absent) if absent else staged
-        return write_and_read(staged, table_path(self.work_dir, "staged_arrivals"))
+        return staged.withColumns(absent) if absent else staged
+
+    @cached_property
+    def staged_arrivals(self) -> DataFrame:
+        return write_and_read(self.clean_arrivals(), table_path(self.work_dir, "staged_arrivals"))
 
     @cached_property
     def staged_temperatures(self) -> DataFrame:

@@ -34,3 +34,7 @@ class Sources:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.source_dir, name)
         return self._cache[name]
+
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """The same sources with some tables given as they are, say filtered or of a later release."""
+        return Sources(self.spark, self.source_dir, {**self._cache, **tables})
