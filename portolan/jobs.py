@@ -16,7 +16,7 @@ from portolan.operators.conform import conform_schema
 from portolan.operators.dedupe import first_per_key
 from portolan.plans import analysis, dimensions, staging, warehouse
 from portolan.plans.bridge import bridge_country_temperature as _bridge
-from portolan.plans.star import Star
+from portolan.plans.star import Star, write_and_read
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
 from portolan.session import new_work_dir
 from portolan.sources.tables import RAW_TABLES, Sources
@@ -29,6 +29,11 @@ def _staged_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_arrivals(Sources(spark, source_dir).arrivals)
 
 
+def _code_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parsed code lists, stored, as each coded column looks them up on its own."""
+    return write_and_read(load_code_lists(spark, source_dir), f"{new_work_dir(spark, 'code-lists')}/code_lists")
+
+
 # --- analysis over the star -------------------------------------------------------------
 
 def climate_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -103,19 +108,24 @@ def latest_record_per_cicid(spark: SparkSession, source_dir: str) -> DataFrame:
 def arrivals_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged arrivals with coded columns labelled from the code lists."""
     sources = Sources(spark, source_dir)
-    return analysis.arrivals_decoded(staging.stage_arrivals(sources.arrivals), _load_code_lists(sources.label_lines))
+    return analysis.arrivals_decoded(staging.stage_arrivals(sources.arrivals), _code_lists(spark, source_dir))
 
 
 def code_validity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per coded column and class of code."""
     sources = Sources(spark, source_dir)
-    return analysis.code_validity_report(staging.stage_arrivals(sources.arrivals), _load_code_lists(sources.label_lines))
+    return analysis.code_validity_report(staging.stage_arrivals(sources.arrivals), _code_lists(spark, source_dir))
 
 
 def arrivals_by_port_and_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrivals per port of entry and travel mode, with decoded labels."""
     sources = Sources(spark, source_dir)
-    return analysis.arrivals_by_port_and_mode(staging.stage_arrivals(sources.arrivals), _load_code_lists(sources.label_lines))
+    return analysis.arrivals_by_port_and_mode(staging.stage_arrivals(sources.arrivals), _code_lists(spark, source_dir))
+
+
+def visitors_present_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals, departures and visitors present per day and destination state."""
+    return analysis.visitors_present_by_day(latest_record_per_cicid(spark, source_dir), _code_lists(spark, source_dir))
 
 
 # --- code lists -----------------------------------------------------------------------------

@@ -254,3 +254,37 @@ def arrivals_by_port_and_mode(staged: DataFrame, code_lists: DataFrame) -> DataF
         counts, code_lists, [CodedColumn("i94port", "i94prtl", "port"), CodedColumn("i94mode", "i94model", "mode")]
     )
     return labelled.select("i94port", "port", "i94mode", "mode", "arrivals")
+
+
+def visitors_present_by_day(records: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Arrivals, departures, and visitors present or without a departure, per day and destination state.
+
+    Every record becomes an arrival and, if it has one, a departure. They are counted per day,
+    and running sums over the days give who is there, so no record meets the days of its stay.
+    A state has a row for every day from the first arrival of all to the last. Unlisted states
+    count as 99, and a departure before the arrival as none."""
+    left = F.col("depdate") >= F.col("arrdate")
+    arrival = F.struct(F.col("arrdate").alias("on"), F.lit(1).alias("arrived"), F.lit(0).alias("departed"), F.when(left, 0).otherwise(1).alias("stayed"))
+    departure = F.struct(F.col("depdate").alias("on"), F.lit(0).alias("arrived"), F.lit(1).alias("departed"), F.lit(0).alias("stayed"))
+    moves = records.where("arrdate is not null").select("i94addr", F.inline(F.when(left, F.array(arrival, departure)).otherwise(F.array(arrival))))
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("arrived", "departed", "stayed")]
+    by_code = moves.groupBy("i94addr", "on").agg(*sums)
+
+    listed = code_lists.where("list_name = 'i94addrl'").select(F.col("code").alias("listed"))
+    code = F.when(F.col("i94addr").isNotNull(), F.coalesce("listed", F.lit("99")))
+    counts = by_code.join(listed, by_code["i94addr"] == listed["listed"], "left").groupBy(code.alias("state_code"), "on").agg(*sums)
+
+    first, last = records.agg(F.min("arrdate"), F.max("arrdate")).first()
+    if first is None:
+        first, last = 0, -1
+    # Days without movement join as zeros; departures after the last day are left out.
+    days = F.array(*map(F.lit, ())) if last < first else F.sequence(F.lit(first), F.lit(last))
+    calendar = counts.select("state_code").distinct().select("state_code", F.explode(days.cast("array<int>")).alias("on"))
+    zeros = [F.lit(0).cast("bigint").alias(c) for c in ("arrived", "departed", "stayed")]
+    dense = counts.where(F.col("on") <= last).unionByName(calendar.select("*", *zeros)).groupBy("state_code", "on").agg(*sums)
+    so_far = Window.partitionBy("state_code").orderBy("on")
+    present = F.sum(F.col("arrived") - F.col("stayed") - F.col("departed")).over(so_far)
+    return dense.select(
+        sas_date(F.col("on")).alias("day"), "state_code", F.col("arrived").alias("arrivals"), F.col("departed").alias("departures"),
+        present.alias("present"), F.sum("stayed").over(so_far).alias("undeparted"),
+    )
