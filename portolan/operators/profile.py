@@ -8,8 +8,10 @@ the shuffle, so a value that fills a third of a column costs no more than a rare
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,14 +72,14 @@ def _as_text(df: DataFrame, name: str) -> Column:
     return F.when(is_present(df, name), _unsigned_zero(df, name).cast("string"))
 
 
-def value_counts(df: DataFrame) -> DataFrame:
-    """``(column_name, value, copies)`` for every column; ``value`` is text, NULL when missing."""
-    stacked = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in df.columns])
-        ).alias("cell")
-    ).select("cell.column_name", "cell.value")
-    return stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
+def value_digests(df: DataFrame) -> DataFrame:
+    """``(column_name, first, second)`` for every cell: 128 bits that stand for its value, or for none.
+
+    Counting distinct ones moves 16 bytes a value, however wide the text is. Two hashes with
+    different seeds keep unlike values apart: among a billion, the chance that any two meet is below 10^-20."""
+    cells = [F.struct(F.lit(c).alias("column_name"), _as_text(df, c).alias("value")) for c in df.columns]
+    digests = F.xxhash64("value").alias("first"), F.xxhash64(F.lit(1), "value").alias("second")
+    return df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").select("column_name", *digests)
 
 
 def profile_columns(df: DataFrame, table_name: str, signed: bool = False) -> DataFrame:
@@ -110,9 +112,7 @@ def profile_columns(df: DataFrame, table_name: str, signed: bool = False) -> Dat
             )
         ),
     )
-    distinct = value_counts(df).groupBy("column_name").agg(
-        (F.count("value") + F.max(F.col("value").isNull().cast("int"))).alias("distinct_count")
-    )
+    distinct = value_digests(df).distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     return (
         per_column.join(distinct, "column_name", "left")
         .select(
@@ -174,40 +174,46 @@ def plain_decimal(col: Column) -> Column:
     return F.when(text.rlike(sci), expanded).otherwise(text)
 
 
+_CELLS = "column_name string, num double, lng decimal(38,0), txt string"
+
+
+def smallest_by_partition(df: DataFrame, n: int) -> DataFrame:
+    """The ``n`` smallest distinct present values that each partition holds of each column.
+
+    A row has the column's name and the value as ``num`` (floats), ``lng`` (integers) or ``txt``."""
+    values, places = [], []
+    for f in df.schema.fields:
+        is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
+        place = "num" if is_float else "lng" if isinstance(f.dataType, _NUMERIC) else "txt"
+        kind = {"num": "double", "lng": "decimal(38,0)", "txt": "string"}[place]
+        values.append(F.when(is_present(df, f.name), _unsigned_zero(df, f.name).cast(kind)).alias(f.name))
+        places.append((f.name, place))
+
+    def smallest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, pa.Array] = {}
+        for batch in batches:
+            for (name, _), column in zip(places, batch.columns):
+                found = pc.unique(pa.concat_arrays([*([held[name]] if name in held else []), column.drop_null()]))
+                held[name] = found.take(pc.sort_indices(found)[:n])
+        for name, place in places:
+            if len(held.get(name, ())):
+                rows = pa.table({"column_name": [name] * len(held[name]), place: held[name]})
+                missing = {"num": pa.float64(), "lng": pa.decimal128(38, 0), "txt": pa.string()}
+                columns = [rows[c] if c in rows.column_names else pa.nulls(len(rows), missing[c]) for c in ("column_name", *missing)]
+                yield from pa.table(columns, names=["column_name", *missing]).to_batches()
+
+    return df.select(*values).mapInArrow(smallest, _CELLS)
+
+
 def profile_samples(df: DataFrame, n: int = 10) -> DataFrame:
     """Up to ``n`` smallest distinct present values of every column, ordered by the
     column's own type (numbers numerically, text by code point): column_name, rank, value.
 
-    Values are formatted as text only after the cut to ``n`` per column: integers as plain
-    digits, floats as the shortest plain decimal, text unchanged."""
-    cells = []
-    for f in df.schema.fields:
-        is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
-        is_integral = isinstance(f.dataType, _NUMERIC) and not is_float
-        value = _unsigned_zero(df, f.name)
-        cells.append(
-            F.when(
-                is_present(df, f.name),
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.lit("f" if is_float else "i" if is_integral else "s").alias("kind"),
-                    (value.cast("double") if is_float else F.lit(None).cast("double")).alias("num"),
-                    (value.cast("decimal(38,0)") if is_integral else F.lit(None).cast("decimal(38,0)")).alias("lng"),
-                    (F.lit(None).cast("string") if is_float or is_integral else value.cast("string")).alias("txt"),
-                ),
-            )
-        )
-    stacked = df.select(F.explode(F.array(*cells)).alias("cell")).where(F.col("cell").isNotNull()).select("cell.*")
-    distinct = stacked.distinct()
-    order = Window.partitionBy("column_name").orderBy(
-        F.col("num").asc_nulls_last(), F.col("lng").asc_nulls_last(), F.col("txt").asc_nulls_last()
-    )
-    top = distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    text = (
-        F.when(F.col("kind") == "f", plain_decimal(F.col("num")))
-        .when(F.col("kind") == "i", F.col("lng").cast("string"))
-        .otherwise(F.col("txt"))
-    )
+    Each partition passes on its own ``n`` smallest alone. Values are formatted as text at the
+    end: integers as plain digits, floats as the shortest plain decimal, text unchanged."""
+    order = Window.partitionBy("column_name").orderBy(*(F.col(c).asc_nulls_last() for c in ("num", "lng", "txt")))
+    top = smallest_by_partition(df, n).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    text = F.coalesce(plain_decimal(F.col("num")), F.col("lng").cast("string"), F.col("txt"))
     return top.select("column_name", F.col("rank").cast("int"), text.alias("value"))
 
 
@@ -252,5 +258,5 @@ __all__ = [
     "profile_schema",
     "profile_tables",
     "row_count",
-    "value_counts",
+    "value_digests",
 ]
