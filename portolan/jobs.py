@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.operators import clean, profile
 from portolan.operators.conform import conform_schema
 from portolan.operators.dedupe import first_per_key
-from portolan.plans import analysis, dimensions, staging, warehouse
+from portolan.plans import analysis, dimensions, quarantine, staging, warehouse
 from portolan.plans.bridge import bridge_country_temperature as _bridge
 from portolan.plans.star import Star, write_and_read
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
@@ -300,6 +300,12 @@ def arrivals_nullity_by_month(spark: SparkSession, source_dir: str) -> DataFrame
     return profile.nullity_by_band(arrivals, F.col("i94mon").try_cast("int"), "i94mon")
 
 
+def quarantine_arrivals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Store staged arrivals as clean or quarantined rows; what is wrong with each quarantined one."""
+    lists, root = _code_lists(spark, source_dir), root or new_work_dir(spark, "quarantine")
+    return quarantine.quarantine_arrivals(_staged_arrivals(spark, source_dir), lists, root)
+
+
 # --- stored warehouse ---------------------------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

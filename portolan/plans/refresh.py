@@ -23,11 +23,12 @@ from portolan.plans.fact import Lookups, fact_immigration
 from portolan.plans.staging import (
     ARRIVALS_INCREMENTAL,
     stage_airports,
+    stage_arrivals,
     stage_arrivals_incremental,
     stage_demographics,
     stage_temperatures,
 )
-from portolan.plans.warehouse import EXTRACT, GROWING, STATIC
+from portolan.plans.warehouse import DECLARED_COLUMNS, EXTRACT, GROWING, STATIC, check_warehouse
 from portolan.session import table_path
 from portolan.sources.store import read_stored, sink_parquet, table_exists
 from portolan.sources.tables import Sources
@@ -118,6 +119,18 @@ def stored_fact(spark, root: str) -> DataFrame:
     return read_stored(spark, root, "immigration")
 
 
+def check_refreshed(sources: Sources, root: str) -> DataFrame:
+    """The warehouse's checks over the star stored under ``root``, and for each extract month
+    whether the fact has as many rows of it as the staged arrivals."""
+    staged = stage_arrivals(sources.arrivals)
+    tables = {name: read_stored(sources.spark, root, name) for name in DECLARED_COLUMNS}
+    sides = stored_fact(sources.spark, root).select(*EXTRACT, F.lit(1).alias("n")), staged.where("cicid is not null").select(*EXTRACT, F.lit(-1).alias("n"))
+    by_month = sides[0].unionByName(sides[1]).groupBy(*EXTRACT).agg(F.sum("n").cast("bigint").alias("observed"))
+    name = F.concat(F.lit("month_count:"), F.concat_ws("-", *EXTRACT))
+    months = by_month.select(F.lit("immigration").alias("table_name"), name.alias("check_name"), "observed", (F.col("observed") == 0).alias("passed"))
+    return check_warehouse(tables, staged).unionByName(months)
+
+
 # --- arrivals merged by record id ---------------------------------------------------------------
 
 
