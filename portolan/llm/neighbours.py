@@ -94,8 +94,7 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    vectors = column.values.slice(column.offset).to_numpy(zero_copy_only=False) if column.offset else column.flatten().to_numpy(zero_copy_only=False)
-    vectors = vectors.astype(float).reshape(len(column), -1)
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -176,17 +175,18 @@ def nearest_neighbours(
         return spark.createDataFrame([], result)
     usable = usable.where(F.size("v") == sizes.width)
     rows = sizes["count"]
-    drawn = usable.select("id", "v").sample(min(1.0, sample_rows / rows), seed=1).collect() if rows > 1 else []
-    sample = np.array([r.v for r in sorted(drawn)]).reshape(-1, sizes.width)
-    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True) if len(sample) else np.eye(1, sizes.width)
+    drawn = usable.select("v").sample(min(1.0, sample_rows / rows), seed=1).toArrow().column("v").combine_chunks()
+    sample = _unit(drawn) if len(drawn) else np.eye(1, sizes.width)
     lists = min(max_lists, max(1, rows // list_rows), max(1, len(sample) // 4))
     centroids = CentroidGraph(balanced_centroids(np.unique(sample, axis=0), lists))
     graph = send(spark, centroids)
-    if len(centroids.centroids) > probes:
-        needed = search_limits(centroids, *_true_neighbours(usable, count, measured_queries), copies, boundary_ratio, recall)
-        probes, probe_ratio = max(probes, needed[0]), max(probe_ratio, needed[1])
+    needed = search_limits(centroids, *_true_neighbours(usable, count, measured_queries), copies, boundary_ratio, recall)
+    probes, probe_ratio = max(probes, needed[0]), max(probe_ratio, needed[1])
+
+    def placed(limit: int, ratio: float, filled: np.ndarray | None = None):
+        """Rows by list. With ``filled``, the rows that each list has, the nearest lists are kept
+        beyond the ratio too until they are sure to hold ``count`` other rows."""
 
-    def placed(limit: int, ratio: float):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not batch.num_rows:
@@ -194,7 +194,11 @@ def nearest_neighbours(
                 chosen = []
                 for vector in _unit(batch.column(1)):
                     near, distance = received(graph).nearest(vector, limit)
-                    chosen.append(near[distance <= ratio * distance[0] + 1e-9])
+                    within = distance <= ratio * distance[0] + 1e-9
+                    if filled is not None:
+                        # A row is in up to ``copies`` lists.
+                        within |= np.cumsum(filled[near]) - filled[near] < copies * (count + 1)
+                    chosen.append(near[within])
                 lengths = np.array([len(c) for c in chosen])
                 rows = pa.array(np.repeat(np.arange(batch.num_rows), lengths))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen), pa.int32()), batch.column(0).take(rows), batch.column(1).take(rows)], ["list", "id", "v"])
@@ -203,7 +207,10 @@ def nearest_neighbours(
 
     kept = "list int, id long, v array<double>"
     postings = usable.select("id", "v").mapInArrow(placed(copies, boundary_ratio), kept).checkpoint()
-    asked = usable.where("query").select("id", "v").mapInArrow(placed(probes, probe_ratio), kept).checkpoint()
+    filled = np.zeros(len(centroids.centroids), np.int64)
+    for row in postings.groupBy("list").count().collect():
+        filled[row.list] = row["count"]
+    asked = usable.where("query").select("id", "v").mapInArrow(placed(probes, probe_ratio, filled), kept).checkpoint()
 
     def parts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("list").agg(F.ceil(F.count("*") / _PART_ROWS).cast("int").alias(name))

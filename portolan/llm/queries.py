@@ -77,7 +77,7 @@ def toxicity_chain(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityChain
     """The chain that predicts low quality, then toxicity, fitted on at most 6,000 labelled documents."""
     marked = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
     categories = ("low_quality", "toxic")
-    return toxicity.fit_chain(*toxicity.labelled_sample(docs, marked, categories), categories)
+    return toxicity.fit_chain(docs, marked, categories)
 
 
 def token_id_files(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -103,7 +103,7 @@ class PieceEncoder:
 
     def __init__(self, model: bytes):
         self.tokenizer_json, self.apart = tokenizer_from_model(model)
-        self.words = WordEncoder(self.tokenizer_json, spaces_only=True)
+        self.words = WordEncoder(self.tokenizer_json, spaces_only=True, special_as_text=True)
         self.prefixed = '"Prepend"' in self.tokenizer_json
         vocabulary = Tokenizer.from_str(self.tokenizer_json).get_vocab()
         byte = re.compile("<0x([0-9A-F]{2})>")

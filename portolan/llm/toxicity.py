@@ -11,10 +11,8 @@ documents; scoring covers every whole text and needs no shuffle.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from portolan.llm.workers import received, send
+from portolan.session import shared_dir
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _FOLDS = 3
@@ -87,10 +86,10 @@ def _fit(row: np.ndarray, column: np.ndarray, extra: np.ndarray, labels: np.ndar
     dense = np.column_stack([extra, np.ones(n)])
     curve = np.ones(width + dense.shape[1])
     for _ in range(20):
-        curve /= np.linalg.norm(curve)
+        curve /= max(np.linalg.norm(curve), 1e-12)
         across = np.bincount(row, curve[column], minlength=n) + dense @ curve[width:]
         curve = np.concatenate([np.bincount(column, across[row], minlength=width), dense.T @ across])
-    step = 3.8 * n / np.linalg.norm(curve)
+    step = 3.8 * n / max(np.linalg.norm(curve), 1e-12)
     w = ahead = np.zeros(width + dense.shape[1])
     momentum = 1.0
     for _ in range(200):
@@ -104,34 +103,73 @@ def _fit(row: np.ndarray, column: np.ndarray, extra: np.ndarray, labels: np.ndar
     return w
 
 
+def _labelled_features(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str, text_col: str, rows: int) -> DataFrame:
+    """``id``, ``labels`` and ``features`` of at most about ``rows`` documents, alike many for each combination of labels.
+
+    Ids are chosen first, by hash, so the documents are read once and not shuffled. Near copies,
+    told by their words of smallest hash, count once."""
+    usable = labels.select(F.col(id_col).alias("__id"), *(F.col(c).cast("int") for c in categories)).dropna()
+    each = max(1, rows // 2 ** len(categories))
+    # Cutting by hash before ranking leaves no more than a few thousand rows to rank, however common a combination is.
+    share = usable.groupBy(*categories).agg(F.least(F.lit(1.0), 1.3 * each / F.count("*")).alias("__share"))
+    place = F.pmod(F.xxhash64("__id"), F.lit(1 << 30)) / (1 << 30)
+    near = usable.join(F.broadcast(share), list(categories)).where(place <= F.col("__share"))
+    turn = F.row_number().over(Window.partitionBy(*categories).orderBy(F.xxhash64("__id"), "__id"))
+    chosen = near.withColumn("__turn", turn).where(F.col("__turn") <= each).select("__id", F.array(*categories).alias("labels"))
+    texts = docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "__id")
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [set((t.as_py() or "").lower().split()) for t in batch.column("text")]
+            alike = [str(sorted(crc32(w.encode()) for w in found)[:3]) for found in words]
+            features = [sorted({f for w in found for f in word_features(w)}) for found in words]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("__id"), batch.column("labels"), pa.array(alike, pa.string()), pa.array(features, pa.list_(pa.string()))],
+                ["id", "labels", "alike", "features"],
+            )
+
+    kind = usable.schema["__id"].dataType.simpleString()
+    found = texts.select("__id", "labels", "text").mapInArrow(described, f"id {kind}, labels array<int>, alike string, features array<string>")
+    return found.groupBy("alike").agg(F.max(F.struct("id", "labels", "features")).alias("last")).select("last.*")
+
+
 def fit_chain(
-    texts: Sequence[str | None], labels: np.ndarray, categories: Sequence[str], penalty: float = 5e-4, min_strength: float = 6.0, max_features: int = 3000
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rows: int = 6000,
+    penalty: float = 5e-4,
+    min_strength: float = 6.0,
+    max_features: int = 3000,
 ) -> ToxicityChain:
-    """Fit the chain on texts and their 0/1 labels, a column per category in chain order.
-
-    Near copies among the texts, told by their words of smallest hash, count once. Only the
-    ``max_features`` features that go most clearly with or against a category are weighed."""
-    words = [set((t or "").lower().split()) for t in texts]
-    alike = {tuple(sorted(crc32(w.encode()) for w in found)[:3]): i for i, found in enumerate(words)}
-    kept, features = sorted(alike.values()), cache(word_features)
-    held, labels = [set().union(*map(features, words[i])) for i in kept], labels[kept]
-    counts = Counter(f for found in held for f in found)
-    positive = [Counter(f for found, y in zip(held, column) if y for f in found) for column in labels.T]
-    share = labels.mean(axis=0) if len(kept) else np.zeros(len(categories))
-
-    def strength(feature: str) -> float:
-        """Standard errors by which a feature goes with some category more or less than chance has it."""
-        n = counts[feature]
-        return max(abs(p[feature] - n * s) / np.sqrt(n * s * (1 - s) + 0.01) for p, s in zip(positive, share))
-
-    strong = sorted((-strength(f), f) for f, n in counts.items() if n >= 3)
-    names = [f for z, f in strong[:max_features] if z < -min_strength]
-    number = {f: i for i, f in enumerate(names)}
-    pairs = [(i, number[f]) for i, found in enumerate(held) for f in sorted(found & number.keys())]
+    """Fit the chain on documents whose 0/1 labels are known, a column per category in chain order.
+
+    At most ``rows`` labelled documents are used; rows of ``labels`` with a null label or id are
+    left out. Features are counted in Spark, and only the ``max_features`` that go most clearly
+    with or against a category come to the driver, with the documents that have them."""
+    shared_dir(docs.sparkSession)
+    known = _labelled_features(docs, labels, categories, id_col, text_col, rows).checkpoint()
+    sums = [F.sum(F.col("labels")[i]) for i in range(len(categories))]
+    total, *positive = known.agg(F.count("*"), *sums).first()
+    shares = [p / total for p in positive] if total else []
+    each = known.select("id", "labels", F.explode("features").alias("feature"))
+    counts = each.groupBy("feature").agg(F.count("*").alias("n"), *(s.alias(f"p{i}") for i, s in enumerate(sums))).where("n >= 3")
+    # Standard errors by which a feature goes with some category more or less than chance has it.
+    apart = [F.abs(F.col(f"p{i}") - F.col("n") * s) / F.sqrt(F.col("n") * (s * (1 - s)) + 0.01) for i, s in enumerate(shares)]
+    strength = F.array_max(F.array(*apart)) if apart else F.lit(0.0)
+    strong = counts.select("feature", strength.alias("strength")).where(F.col("strength") > min_strength)
+    names = [row.feature for row in strong.orderBy(F.desc("strength"), "feature").limit(max_features).collect()]
+    number = docs.sparkSession.createDataFrame(list(enumerate(names)), "number int, feature string")
+    held = known.select("id", "labels").orderBy("id").collect()
+    place_of = {row.id: i for i, row in enumerate(held)}
+    targets = np.array([row.labels for row in held], float).reshape(-1, len(categories))
+    pairs = sorted((place_of[row.id], row.number) for row in each.join(F.broadcast(number), "feature").select("id", "number").collect())
     row, column = np.array(pairs, np.int64).reshape(-1, 2).T
     fold = np.arange(len(held)) % _FOLDS
     seen, models = np.zeros((len(held), 0)), []
-    for target in labels.T:
+    for target in targets.T:
         ahead = np.zeros(len(held))
         for k in range(_FOLDS):
             inside, outside = np.flatnonzero(fold != k), fold == k
@@ -148,27 +186,11 @@ def fit_chain(
     return ToxicityChain(tuple(categories), models)
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_col: str = "doc_id", text_col: str = "text", rows: int = 6000
-) -> tuple[list[str | None], np.ndarray]:
-    """Texts and labels of at most ``rows`` documents, alike many for each combination of labels.
-
-    Rows of ``labels`` with a null label or id are left out. The ids are chosen first, so the
-    documents are read once and not shuffled."""
-    usable = labels.select(F.col(id_col).alias("__id"), *(F.col(c).cast("int") for c in categories)).dropna()
-    each = max(1, rows // 2 ** len(categories))
-    turn = F.row_number().over(Window.partitionBy(*categories).orderBy(F.xxhash64("__id"), "__id"))
-    chosen = usable.withColumn("__turn", turn).where(F.col("__turn") <= each).drop("__turn")
-    joined = docs.select(F.col(id_col).alias("__id"), F.col(text_col).cast("string").alias("__text")).join(F.broadcast(chosen), "__id")
-    found = sorted(joined.collect())
-    return [row["__text"] for row in found], np.array([[row[c] for c in categories] for row in found], float).reshape(-1, len(categories))
-
-
 def toxicity(docs: DataFrame, chain: ToxicityChain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a probability column ``p_<category>`` for each category of the chain.
 
     Null and empty texts are scored as texts without words. Columns of ``docs`` pass through;
-    those named like a result are replaced. An empty table gives no rows."""
+    those named like a result are replaced. Repeated rows score alike. An empty table gives no rows."""
     model = send(docs.sparkSession, chain)
     results = [f"p_{c}" for c in chain.categories]
     kept = docs.drop(*results)

@@ -12,15 +12,17 @@ class WordEncoder:
     """Token ids of texts, from a tokenizer that never joins what white space separates.
 
     Broadcast one to the tasks: each Python worker then builds the tokenizer once and keeps
-    its memory of words, ``max_words`` at most, from task to task. With ``spaces_only``
-    words are what single spaces separate, for tokenizers to which other white space is text."""
+    its memory of words, ``max_characters`` in all at most, from task to task. With
+    ``spaces_only`` words are what single spaces separate, for tokenizers to which other white
+    space is text. With ``special_as_text`` the names of special tokens are encoded as any other text."""
 
-    def __init__(self, tokenizer_json: str, spaces_only: bool = False, max_words: int = 600_000):
-        self.tokenizer_json, self.spaces_only, self.max_words = tokenizer_json, spaces_only, max_words
+    def __init__(self, tokenizer_json: str, spaces_only: bool = False, special_as_text: bool = False, max_characters: int = 6_000_000):
+        self.tokenizer_json, self.spaces_only, self.special_as_text = tokenizer_json, spaces_only, special_as_text
+        self.max_characters = max_characters
         self._known: dict[str, bytes] | None = None
 
     def __getstate__(self) -> dict:
-        return {"tokenizer_json": self.tokenizer_json, "spaces_only": self.spaces_only, "max_words": self.max_words, "_known": None}
+        return {**{k: v for k, v in self.__dict__.items() if k != "_tokenizer"}, "_known": None}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text; a null text has none."""
@@ -40,11 +42,12 @@ class WordEncoder:
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if self._known is None:
-            self._known, self._tokenizer = {}, Tokenizer.from_str(self.tokenizer_json)
-            self._tokenizer.encode_special_tokens = True
+            self._known, self._held, self._tokenizer = {}, 0, Tokenizer.from_str(self.tokenizer_json)
+            self._tokenizer.encode_special_tokens = self.special_as_text
         new = [word for word in words if word not in self._known]
-        if len(self._known) + len(new) > self.max_words:
-            self._known, new = {}, words
+        self._held += sum(map(len, new))
+        if self._held > self.max_characters:
+            self._known, self._held, new = {}, sum(map(len, words)), words
         for start in range(0, len(new), 5000):
             some = new[start : start + 5000]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)

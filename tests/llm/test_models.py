@@ -35,7 +35,7 @@ def test_range_coder_round_trips_and_finds_damage():
 def test_token_files_hold_every_document_in_order(spark):
     from tokenizers import Tokenizer
 
-    texts, model = odd_texts(), _file("word_bpe_49k.json").decode()
+    texts, model = [*odd_texts(), "<|endoftext|>", "x <|startoftext|>y<|endoftext|><| z", "w" * 30_000], _file("word_bpe_49k.json").decode()
     path = new_work_dir(spark, "files")
     token_files.write_token_files(documents(spark, texts).repartition(4), path, model, end_id=1)
     encode, start = Tokenizer.from_str(model), 0
@@ -146,11 +146,27 @@ def test_search_widens_until_neighbours_are_found(spark):
     assert len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(true)
 
 
+def test_every_query_is_answered_beside_a_very_common_vector(spark):
+    draw = np.random.default_rng(6)
+    rare, common = draw.normal(size=(41, 8)), draw.normal(size=8)
+    rows = [(i, (rare[i // 50] if i % 50 == 0 and i < 2050 else common).tolist()) for i in range(6000)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+    assert len(found) == 5 * 120
+    unit = np.array([v for _, v in rows]) / np.linalg.norm([v for _, v in rows], axis=1, keepdims=True)
+    best = {q: np.sort(np.delete(unit @ unit[q], q))[-5:][::-1] for q in range(0, 6000, 50)}
+    near = sum(r.score >= best[r.query_id][-1] - 1e-9 for r in found)
+    assert near >= 0.9 * len(found)
+
+
 def test_toxicity_chain_on_held_out_texts(spark):
     # Labels and texts made up for the test: "vileword" marks toxic texts, "###" poor ones.
     texts = [sentence(i, 40) + " vileword" * (i % 3 == 0) + " word###" * (i % 4 == 0) for i in range(400)]
     labels = np.array([[i % 4 == 0, i % 3 == 0] for i in range(400)], float)
-    chain = toxicity.fit_chain(texts[:300], labels[:300], ("low_quality", "toxic"))
+    marked = spark.createDataFrame([(i, *row) for i, row in enumerate(labels[:300].astype(int).tolist())], "doc_id long, low_quality int, toxic int")
+    chain = toxicity.fit_chain(documents(spark, texts), marked.union(spark.createDataFrame([(350, None, 1)], marked.schema)), ("low_quality", "toxic"))
     rows = toxicity.toxicity(documents(spark, texts[300:] + odd_texts()), chain).orderBy("doc_id").collect()
     assert [r.p_toxic > 0.5 for r in rows[:100]] == [bool(x) for x in labels[300:, 1]]
     assert not any(r.p_toxic > 0.5 for r in rows[100:])
+    unlabelled = toxicity.fit_chain(documents(spark, texts), marked.limit(0), ("low_quality", "toxic"))
+    assert toxicity.toxicity(documents(spark, texts[:9]), unlabelled).count() == 9
+    assert toxicity.toxicity(documents(spark, []), chain).count() == 0
