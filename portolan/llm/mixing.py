@@ -2,8 +2,8 @@
 
 Each source gets a word target by its weight, never more than a set number of passes over
 its text. Its documents are put in a random order by hash and taken in that order, pass
-after pass, until the target is met exactly; the last document may be cut. Every taken
-document is one block. The exact number of blocks per source is then split among the
+after pass, until the target is met exactly, for which the last document is cut, or nearly,
+if documents are to stay whole. Every taken document is one block. The exact number of blocks per source is then split among the
 output shards by a tree: each node deals its blocks to its two halves by a multivariate
 hypergeometric draw, so shards are alike in size and differ in sources only by chance.
 """
@@ -22,6 +22,9 @@ from portolan.session import shared_dir
 
 # Aimed-at number of documents that are ordered in one task.
 _BUCKET_ROWS = 10_000
+# Most documents of a table for each output shard, and blocks that one draw may deal.
+_SHARD_ROWS = 1_000_000
+_DRAW_BLOCKS = 900_000_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_passes: int = 2) -> DataFrame:
@@ -54,14 +57,17 @@ def mixture_plan(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     max_passes: int = 2,
-    shard_levels: int = 6,
+    shard_levels: int | None = None,
     seed: int = 0,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """What the mix takes of each document, one row per row of ``docs``.
 
     ``id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``taken`` (words,
     repeats counted) and ``blocks``: for each time the document is taken its ``words``, the
-    output ``shard`` out of ``2 ** shard_levels`` and a random ``place`` within it. Reruns
+    output ``shard`` out of ``2 ** shard_levels`` and a random ``place`` within it. By default
+    there are 64 shards, and more for tables of over 64 million documents. With ``whole_documents``
+    the last document is taken whole or not at all, whichever comes nearer to the target. Reruns
     with the same ``seed`` agree. Null and empty texts have size 0 and are taken as empty
     blocks; documents without a source form a source of their own; an empty table gives no rows.
     """
@@ -71,7 +77,9 @@ def mixture_plan(
     )
     sizes = sizes.withColumn("key", F.xxhash64("id", F.lit(seed))).checkpoint()
     targets = source_targets(sizes, weights, share, max_passes).checkpoint()
-    buckets = max(1, sizes.count() // _BUCKET_ROWS)
+    rows = sizes.count()
+    shard_levels = max(6, (rows // _SHARD_ROWS).bit_length()) if shard_levels is None else shard_levels
+    buckets = max(1, rows // _BUCKET_ROWS)
     placed = sizes.withColumn("bucket", F.floor((F.col("key") / 2.0**64 + 0.5) * buckets))
     held = placed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_words"), F.count("*").alias("bucket_docs"))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,6 +104,8 @@ def mixture_plan(
     t = targets.select(F.col("source").alias("t"), "docs", "source_size", "target", passes.alias("passes"), (goal - passes * F.col("source_size")).alias("rest"))
     planned = ranked.join(t, F.col("source").eqNullSafe(F.col("t")))
     last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("before")))
+    if whole_documents:
+        last = F.when(2 * last >= F.col("size"), F.col("size")).otherwise(F.lit(0))
     planned = planned.select("id", "source", "size", "source_size", "target", "docs", "passes", "rank", "key", last.alias("last")).checkpoint()
 
     blocks = planned.groupBy("source").agg(F.sum(F.col("passes") + (F.col("last") > 0).cast("long")).alias("blocks"))
@@ -121,7 +131,7 @@ def _splitting_tree(spark, blocks: dict, levels: int, seed: int) -> DataFrame:
     first, counts = {1: np.zeros(len(sources), np.int64)}, {1: np.array([blocks[s] for s in sources], np.int64)}
     for node in range(1, 1 << levels):
         half = counts[node].sum() // 2
-        left = draw.multivariate_hypergeometric(counts[node], half, method="marginals") if half else np.zeros_like(counts[node])
+        left = _drawn(draw, counts[node], half)
         first[2 * node], counts[2 * node] = first[node], left
         first[2 * node + 1], counts[2 * node + 1] = first[node] + left, counts[node] - left
     rows = [{"tree_source": s, "cuts": [int(first[2 * n + 1][i]) for n in range(1, 1 << levels)]} for i, s in enumerate(sources)]
@@ -129,6 +139,20 @@ def _splitting_tree(spark, blocks: dict, levels: int, seed: int) -> DataFrame:
     return spark.range(1).select(F.inline(parsed))
 
 
+def _drawn(draw: np.random.Generator, counts: np.ndarray, half: int) -> np.ndarray:
+    """How many blocks of each source are among ``half`` of all, drawn at random.
+
+    More blocks than one draw may deal are first cut into even parts, each of which gives its share."""
+    parts = int(counts.sum()) // _DRAW_BLOCKS + 1
+    left = np.zeros_like(counts)
+    for part in range(parts):
+        some = counts // parts + (part < counts % parts)
+        taken = half // parts + (part < half % parts)
+        taken = min(int(some.sum()), taken)
+        left += draw.multivariate_hypergeometric(some, taken, method="marginals") if taken else 0
+    return left
+
+
 def _shard(place: Column, levels: int) -> Column:
     """Follow the tree from its root: right at each cut that lies at or before the block."""
     node = F.lit(1)

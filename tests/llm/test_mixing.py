@@ -2,9 +2,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from portolan.llm.mixing import mixed, mixture_plan
+from portolan.llm.mixing import _drawn, mixed, mixture_plan
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -64,3 +65,21 @@ def test_mixed_documents_hold_what_the_plan_takes(docs):
 
 def test_empty_table(spark):
     assert mixture_plan(documents(spark, [])).count() == 0
+
+
+def test_whole_documents_stay_whole(docs):
+    plan = mixture_plan(docs, whole_documents=True)
+    rows, largest, texts = plan.collect(), defaultdict(int), {r.doc_id: r.text for r in docs.collect()}
+    for row in rows:
+        largest[row.source] = max(largest[row.source], row["size"])
+        assert all(b.words == row["size"] for b in row.blocks)
+    for source, most in largest.items():
+        assert abs(sum(r.taken for r in rows if r.source == source) - next(r.target for r in rows if r.source == source)) <= most / 2 + 1
+    assert all(r.text == texts[r.doc_id] for r in mixed(docs, plan).collect())
+
+
+def test_billions_of_blocks_are_dealt():
+    counts = np.array([3_000_000_001, 7, 0, 2_000_000_000])
+    half = int(counts.sum()) // 2
+    left = _drawn(np.random.default_rng(0), counts, half)
+    assert left.sum() == half and (left <= counts).all() and abs(left[0] / counts[0] - 0.5) < 0.001
