@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from portolan.operators import clean, profile
 from portolan.operators.conform import conform_schema
 from portolan.operators.dedupe import first_per_key
-from portolan.plans import analysis, dimensions, quarantine, staging, warehouse
+from portolan.plans import analysis, corrections, destinations, dimensions, quarantine, staging, warehouse
 from portolan.plans.bridge import bridge_country_temperature as _bridge
 from portolan.plans.star import Star, write_and_read
 from portolan.sources.code_lists import load_code_lists as _load_code_lists
@@ -64,6 +64,27 @@ def star_example_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.star_example_query(fact, star.country, star.temperature, star.migrant, star.state, star.visa)
 
 
+def airport_climate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every airport with the mean temperature of the nearest city that has readings."""
+    star = Star(Sources(spark, source_dir), cleaned=("temperatures", "airports"))
+    return destinations.airport_climate(star.airport, star.staged_temperatures)
+
+
+def warmth_sought_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Temperature at home and in the chosen states per country of residence, and who went somewhere warmer."""
+    star = Star(Sources(spark, source_dir))
+    climate = destinations.airport_climate(star.airport, star.staged_temperatures)
+    fact = star.fact_resolving(("bridge",))
+    return destinations.warmth_sought_by_country(fact, star.country, star.temperature, star.airport, climate)
+
+
+def destination_makeup_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Race groups' shares in the states that each country's visitors chose, against those of all visitors."""
+    star = Star(Sources(spark, source_dir), cleaned=("arrivals", "temperatures", "demographics"))
+    fact = star.fact_resolving(("bridge", "state"))
+    return destinations.destination_makeup_by_country(fact, star.country, star.staged_demographics, star.state_city)
+
+
 # --- staged arrivals questions ------------------------------------------------------------
 
 def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,6 +126,17 @@ def latest_record_per_cicid(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_per_key(staged, ["cicid"], ["i94yr", "i94mon", *rest], descending=("i94yr", "i94mon"))
 
 
+def record_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each corrected resend of a record changed, column by column."""
+    return corrections.record_corrections(_staged_arrivals(spark, source_dir))
+
+
+def bridge_port_airport(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ports of entry with the airports that serve them and their arrivals."""
+    code_lists, airports = _code_lists(spark, source_dir), dim_airport(spark, source_dir)
+    return destinations.bridge_port_airport(_staged_arrivals(spark, source_dir), code_lists, airports)
+
+
 def arrivals_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged arrivals with coded columns labelled from the code lists."""
     sources = Sources(spark, source_dir)

@@ -327,3 +327,61 @@ TEMPERATURE_NULLITY_BY_DECADE_SQL = _nullity_sql(
 ARRIVALS_NULLITY_BY_MONTH_SQL = _nullity_sql(
     "arrivals", "TRY_CAST(trunc(i94mon) AS INTEGER)", "i94mon", _ALL_RAW, _DOUBLE_RAW
 )
+
+RECORD_CORRECTIONS_SQL = f"""
+WITH versions AS (
+  SELECT * FROM ({STAGED_ARRIVALS_SQL}) AS s
+  QUALIFY row_number() OVER (PARTITION BY cicid, i94yr, i94mon ORDER BY {", ".join(f"{_q(c)} ASC NULLS LAST" for c in _REST)}) = 1),
+cells AS (
+{" UNION ALL ".join(f"SELECT cicid, i94yr, i94mon, '{c}' AS column_name, CAST({_q(c)} AS VARCHAR) AS v FROM versions" for c in _REST)}),
+compared AS (
+  SELECT *, lag(v) OVER w AS old_value, row_number() OVER w AS version
+  FROM cells WINDOW w AS (PARTITION BY cicid, column_name ORDER BY i94yr, i94mon))
+SELECT cicid, i94yr, i94mon, column_name, old_value, v AS new_value FROM compared WHERE version > 1 AND old_value IS DISTINCT FROM v
+"""
+
+_NUMBER = "[-+]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][-+]?[0-9]+)?"
+AIRPORT_CLIMATE_SQL = f"""
+WITH cities AS (
+  SELECT City, Country, Latitude, Longitude, avg(AverageTemperature) AS average_temperature,
+         TRY_CAST(rtrim(Latitude, 'NS') AS DOUBLE) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END AS lat,
+         TRY_CAST(rtrim(Longitude, 'EW') AS DOUBLE) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END AS lon
+  FROM ({STAGED_TEMPERATURES_SQL}) AS t WHERE AverageTemperature IS NOT NULL GROUP BY ALL),
+places AS (SELECT * FROM cities WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+listed AS (
+  SELECT ident, CASE WHEN regexp_full_match(coordinates, '\\s*{_NUMBER}\\s*,\\s*{_NUMBER}\\s*')
+                     THEN list_transform(string_split(coordinates, ','), lambda x: CAST(trim(x) AS DOUBLE)) END AS degrees
+  FROM ({AIRPORT_DIMENSION_SQL}) AS a),
+measured AS (
+  SELECT ident, p.*, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - degrees[2]) / 2), 2)
+         + cos(radians(lat)) * cos(radians(degrees[2])) * pow(sin(radians(lon - degrees[1]) / 2), 2)))) AS km
+  FROM listed LEFT JOIN places AS p ON degrees[2] BETWEEN -90 AND 90 AND degrees[1] BETWEEN -180 AND 180)
+SELECT ident, City AS city, Country AS country, average_temperature, km AS distance_km FROM measured
+QUALIFY row_number() OVER (PARTITION BY ident ORDER BY round(km, 6), Country, City, Latitude, Longitude) = 1
+"""
+
+WARMTH_SOUGHT_BY_COUNTRY_SQL = f"""
+WITH states AS (
+  SELECT substr(iso_region, 4) AS code, avg(average_temperature) AS there
+  FROM ({AIRPORT_DIMENSION_SQL}) AS a JOIN ({AIRPORT_CLIMATE_SQL}) AS c USING (ident)
+  WHERE iso_region LIKE 'US-%' AND average_temperature IS NOT NULL GROUP BY 1)
+SELECT country_code, (SELECT min(country) FROM countries AS n WHERE n.country_code = f.country_code) AS country, count(*) AS arrivals,
+       avg(average_temperature) AS home_temperature, avg(there) AS destination_temperature,
+       count(*) FILTER (WHERE round(there - average_temperature, 9) > 0) AS went_warmer
+FROM ({ARRIVALS_FACT_SQL}) AS f JOIN ({TEMPERATURE_DIMENSION_SQL}) AS t USING (temperature_id) JOIN states ON i94addr = code
+WHERE country_code IS NOT NULL GROUP BY country_code
+"""
+
+DESTINATION_MAKEUP_BY_COUNTRY_SQL = f"""
+WITH people AS (
+  SELECT state_code, sum(total_population) AS people FROM ({CITY_GRAIN_STATE_DIMENSION_SQL}) AS s GROUP BY 1 HAVING sum(total_population) > 0),
+staged AS ({STAGED_DEMOGRAPHICS_SQL}),
+shares AS (
+  SELECT p.state_code, r.race, coalesce((SELECT sum("count") FROM staged AS d WHERE d.state_code = p.state_code AND d.race = r.race), 0) / people AS share
+  FROM people AS p, (SELECT DISTINCT race FROM staged) AS r),
+chosen AS (SELECT country_code, race, share FROM ({ARRIVALS_FACT_SQL}) AS f JOIN shares USING (state_code) WHERE country_code IS NOT NULL),
+overall AS (SELECT race, avg(share) AS overall_share FROM chosen GROUP BY race)
+SELECT country_code, (SELECT min(country) FROM countries AS n WHERE n.country_code = c.country_code) AS country, race,
+       count(*) AS arrivals, avg(share) AS destination_share, any_value(overall_share) AS overall_share
+FROM chosen AS c JOIN overall USING (race) GROUP BY country_code, race
+"""

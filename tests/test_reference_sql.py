@@ -41,6 +41,10 @@ CASES = {
     "latest_record_per_cicid": (jobs.latest_record_per_cicid, ref.LATEST_RECORD_PER_CICID_SQL),
     "temperature_nullity_by_decade": (jobs.temperature_nullity_by_decade, ref.TEMPERATURE_NULLITY_BY_DECADE_SQL),
     "arrivals_nullity_by_month": (jobs.arrivals_nullity_by_month, ref.ARRIVALS_NULLITY_BY_MONTH_SQL),
+    "record_corrections": (jobs.record_corrections, ref.RECORD_CORRECTIONS_SQL),
+    "airport_climate": (jobs.airport_climate, ref.AIRPORT_CLIMATE_SQL),
+    "warmth_sought_by_country": (jobs.warmth_sought_by_country, ref.WARMTH_SOUGHT_BY_COUNTRY_SQL),
+    "destination_makeup_by_country": (jobs.destination_makeup_by_country, ref.DESTINATION_MAKEUP_BY_COUNTRY_SQL),
 }
 
 
