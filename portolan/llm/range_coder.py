@@ -4,7 +4,7 @@ The ids are cut into blocks that are coded apart, each from reset state and with
 checksum. Within a block, the id after the last two ids and the id after the last one are
 predicted from what followed them before; adaptive weights, kept by how reliable the two
 predictions have been, share the code range among them and the order-0 distribution of the
-ids, which is counted beforehand and stored in front. All blocks advance together, one id
+ids, which is counted beforehand and stored in front, with a checksum too. All blocks advance together, one id
 at a time, as numpy lanes.
 """
 
@@ -93,7 +93,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     """Code ids from 0 to 65535. Any number of them, none included."""
     total = len(ids)
     if not total:
-        return np.zeros(3, "<u4").tobytes()
+        return _sealed(np.zeros(3, "<u4").tobytes())
     counts = np.bincount(ids, minlength=65536)
     present = np.flatnonzero(counts)
     shares = 1 + counts[present] * (65536 - len(present)) // total
@@ -128,20 +128,34 @@ def encode_ids(ids: np.ndarray) -> bytes:
     head = np.array([total, block, len(present)], "<u4").tobytes()
     table = present.astype("<u2").tobytes() + (shares - 1).astype("<u2").tobytes()
     sums = np.array([zlib.crc32(b) for b in blocks], "<u4").tobytes()
-    return b"".join([head, table, used.astype("<u4").tobytes(), sums, *blocks])
+    return _sealed(b"".join([head, table, used.astype("<u4").tobytes(), sums])) + b"".join(blocks)
+
+
+def _sealed(front: bytes) -> bytes:
+    """What stands before the blocks, led by its length and a checksum of both."""
+    length = np.array([len(front)], "<u4").tobytes()
+    return length + np.array([zlib.crc32(length + front)], "<u4").tobytes() + front
+
+
+def _opened(data: bytes) -> tuple[bytes, int]:
+    """What ``_sealed`` was given, and where the blocks start."""
+    end = 8 + int.from_bytes(data[:4], "little")
+    if len(data) < 8 or zlib.crc32(data[:4] + data[8:end]) != int.from_bytes(data[4:8], "little"):
+        raise ValueError("the front of a token file is damaged")
+    return data[8:end], end
 
 
 def decode_ids(data: bytes) -> np.ndarray:
-    """The ids that ``encode_ids`` was given; ``ValueError`` if a block is damaged."""
-    total, block, present = np.frombuffer(data, "<u4", 3).astype(np.int64)
+    """The ids that ``encode_ids`` was given; ``ValueError`` if any byte is damaged."""
+    front, at = _opened(data)
+    total, block, present = np.frombuffer(front, "<u4", 3).astype(np.int64)
     if not total:
         return np.zeros(0, np.int64)
-    table = np.frombuffer(data, "<u2", 2 * present, 12).astype(np.int64)
+    table = np.frombuffer(front, "<u2", 2 * present, 12).astype(np.int64)
     start0, size0 = _order0(table[:present], table[present:] + 1)
     slot = np.repeat(table[:present], table[present:] + 1)
     lengths = _lanes(total, block)
-    used, sums = np.frombuffer(data, "<u4", 2 * len(lengths), 12 + 4 * present).astype(np.int64).reshape(2, -1)
-    at = 12 + 4 * present + 8 * len(lengths)
+    used, sums = np.frombuffer(front, "<u4", 2 * len(lengths), 12 + 4 * present).astype(np.int64).reshape(2, -1)
     words = np.zeros((len(lengths), used.max() + 1), np.uint64)
     for lane, (n, checksum) in enumerate(zip(used, sums)):
         coded = data[at : at + 4 * n]
