@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from portolan.llm.workers import received, send
@@ -140,6 +140,20 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return texts.mapInArrow(counted, "token string, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, most: int, least: int) -> list[Row]:
+    """At most ``most`` of the words with the highest counts, and at least ``least`` if there are as many.
+
+    Words are first counted by the size of their count, in steps of a sixth of a doubling. That tells from
+    which size on the words fit, so that partitions send only those and not ``most`` words each."""
+    size = F.floor(F.log2("count") * 6)
+    held, smallest = 0, 0
+    for row in vocabulary.groupBy(size.alias("size")).agg(F.count("*").alias("words")).orderBy(F.desc("size")).collect():
+        if held >= least and held + row.words > most:
+            break
+        held, smallest = held + row.words, row["size"]
+    return vocabulary.where(size >= smallest).orderBy(F.desc("count"), "token").limit(most).collect()
+
+
 def score_documents(
     docs: DataFrame,
     training: Column,
@@ -159,7 +173,7 @@ def score_documents(
     counts) and ``score`` (log10 under the hidden Markov model). Null texts count as empty;
     repeated rows are scored each; without training documents all tokens are unknown.
 
-    Counts of the ``common_words`` most frequent words are broadcast; those of all others
+    Counts of up to ``common_words`` most frequent words are broadcast; those of all others
     are joined. Training starts from random states and passes over all training documents
     until the log likelihood rises by no more than its share ``settled``.
     """
@@ -168,7 +182,7 @@ def score_documents(
     slim = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(False)).alias("trained_on"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     vocabulary = word_counts(slim.where("trained_on")).checkpoint()
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("count"), "token").limit(common_words).collect()
+    top = _most_frequent(vocabulary, common_words, own_classes)
     common = {row.token: (i, row["count"]) for i, row in enumerate(top)}
     ends = vocabulary.where(F.col("token") == END).first()
     common[END] = (0, ends["count"] if ends else 0)
