@@ -1,6 +1,6 @@
 """Rule-based quality filter that runs cheap, selective rules first, with DataFrame functions only.
 
-Each rule states when a document is rejected. On a sample, every rule's run time and share
+Each rule states when a document is rejected. On a sample, every rule's own run time and share
 of rejections are measured; the rules are then evaluated in order of rejections per second,
 and a document that one rule rejects is not put to the rest. The order changes the time
 taken, never the verdict.
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,19 +79,32 @@ def repeated_window_words(found: Column, length: int = 3) -> Column:
 
 
 def ordered_rules(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by rejections per second, the most first, as measured on about ``sample_rows`` documents."""
+    """``rules`` by rejections per second, the most first, as measured on about ``sample_rows`` documents.
+
+    The clock is read around every rule in every row, so no start of a job or task counts. A
+    first pass over the sample, whose times are ignored, lets the machine code be compiled."""
     shared_dir(docs.sparkSession)
     total = docs.count()
-    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    texts = docs.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), words(F.col(text_col)).alias("words"))
     sample = texts.sample(fraction=min(1.0, sample_rows / max(1, total)), seed=7).checkpoint()
 
-    def worth(rule: Rule) -> float:
-        verdicts = sample.select(rule.rejects(F.col("text"), words(F.col("text"))).cast("int").alias("rejected"))
-        began = perf_counter()
-        rejected = verdicts.agg(F.sum("rejected")).first()[0] or 0
-        return rejected / (perf_counter() - began)
+    def timed(rule: Rule) -> Column:
+        # Under a condition, no part of the rule is computed ahead of the first reading.
+        verdict = F.when(F.size("words") >= 0, rule.rejects(F.col("text"), F.col("words")))
+        return F.struct(_nanoseconds().alias("began"), verdict.alias("rejected"), _nanoseconds().alias("ended"))
+
+    runs = sample.select(*(timed(rule).alias(f"rule{i}") for i, rule in enumerate(rules)))
+    sums = [(F.count_if(f"rule{i}.rejected"), F.sum(F.col(f"rule{i}.ended") - F.col(f"rule{i}.began"))) for i in range(len(rules))]
+    measured = runs.agg(*(column for pair in sums for column in pair))
+    for _ in range(2):
+        found = measured.collect()[0]
+    worth = [found[2 * i] / max(1, found[2 * i + 1] or 0) for i in range(len(rules))]
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i])]
+
 
-    return [rule for _, rule in sorted(((worth(r), r) for r in rules), key=lambda x: -x[0])]
+def _nanoseconds() -> Column:
+    """The clock of the machine that evaluates a row, read when the expression's turn comes."""
+    return F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("long")
 
 
 def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = DEFAULT_RULES, sample_rows: int = 2000) -> DataFrame:

@@ -26,10 +26,21 @@ def test_range_coder_round_trips_and_finds_damage():
     draw = np.random.default_rng(3)
     for ids in ([], [7], [65535] * 300, draw.integers(0, 65536, 3000), draw.zipf(1.4, 9000) % 5000):
         assert decode_ids(encode_ids(np.array(ids, np.int64))).tolist() == list(ids)
-    data = bytearray(encode_ids(draw.integers(0, 99, 5000)))
-    data[-9] ^= 1
-    with pytest.raises(ValueError):
-        decode_ids(bytes(data))
+    data = encode_ids(draw.integers(0, 99, 5000))
+    for bit in [*range(160), *draw.integers(0, 8 * len(data), 200).tolist()]:
+        damaged = bytearray(data)
+        damaged[bit // 8] ^= 1 << bit % 8
+        with pytest.raises(ValueError, match="damaged"):
+            decode_ids(bytes(damaged))
+
+
+def test_most_frequent_words_are_cut_by_the_size_of_their_count(spark):
+    vocabulary = spark.createDataFrame([(f"w{i:03}", 1 + 900 // (i + 1)) for i in range(300)], "token string, count long")
+    names = [f"w{i:03}" for i in range(300)]
+    for most, least in ((300, 1), (40, 10), (3, 3), (2, 0)):
+        found = [row.token for row in language_model._most_frequent(vocabulary, most, least)]
+        assert found == names[: len(found)] and least <= len(found) <= most
+    assert language_model._most_frequent(vocabulary.limit(0), 5, 1) == []
 
 
 def test_token_files_hold_every_document_in_order(spark):

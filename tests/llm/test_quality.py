@@ -4,8 +4,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from portolan.llm.quality import DEFAULT_RULES, ordered_rules, quality_verdicts, text_measures
+from portolan.llm.quality import DEFAULT_RULES, Rule, ordered_rules, quality_verdicts, repeated_window_words, text_measures
 from tests.llm.rows import documents, odd_texts, sentence
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -36,6 +37,19 @@ def test_verdict_does_not_depend_on_rule_order(spark):
     assert sorted(r.name for r in ordered_rules(docs)) == sorted(r.name for r in DEFAULT_RULES)
 
 
+def test_cheap_and_selective_rules_go_first(spark):
+    def every_third(text, found):
+        return F.length(text) % 3 == 0
+
+    rules = [
+        Rule("never", lambda text, found: F.length(text) < 0),
+        Rule("slow", lambda text, found: (repeated_window_words(found) < 0) | every_third(text, found)),
+        Rule("fast", every_third),
+    ]
+    docs = documents(spark, [sentence(i, 50) for i in range(300)])
+    assert [rule.name for rule in ordered_rules(docs, rules=rules)] == ["fast", "slow", "never"]
+
+
 @pytest.mark.parametrize("operator", [text_measures, quality_verdicts])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0
