@@ -54,3 +54,17 @@ def test_odd_rows_keep_their_place(spark):
     assert len(rows) == len(texts) and [rows[i].text for i in range(6)] == texts[:6]
     assert rows[6].text.count("\n") == 6 and rows[7].text == ""
     assert without_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_lines_without_company_are_not_stored_per_bucket(spark, monkeypatch):
+    docs, stored = documents(spark, [sentence(200 + n, 30) for n in range(40)]), []
+    checkpoint = type(docs).checkpoint
+
+    def counted(df, *args):
+        kept = checkpoint(df, *args)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(type(docs), "checkpoint", counted)
+    assert repeated_lines(docs).count() == 0
+    assert max(stored) == 40
