@@ -268,13 +268,14 @@ def visitors_present_by_day(records: DataFrame, code_lists: DataFrame) -> DataFr
     departure = F.struct(F.col("depdate").alias("on"), F.lit(0).alias("arrived"), F.lit(1).alias("departed"), F.lit(0).alias("stayed"))
     moves = records.where("arrdate is not null").select("i94addr", F.inline(F.when(left, F.array(arrival, departure)).otherwise(F.array(arrival))))
     sums = [F.sum(c).cast("bigint").alias(c) for c in ("arrived", "departed", "stayed")]
-    by_code = moves.groupBy("i94addr", "on").agg(*sums)
+    # A row per code and day is small, and both the range of days and the counts are drawn from it.
+    by_code = moves.groupBy("i94addr", "on").agg(*sums).cache()
 
     listed = code_lists.where("list_name = 'i94addrl'").select(F.col("code").alias("listed"))
     code = F.when(F.col("i94addr").isNotNull(), F.coalesce("listed", F.lit("99")))
     counts = by_code.join(listed, by_code["i94addr"] == listed["listed"], "left").groupBy(code.alias("state_code"), "on").agg(*sums)
 
-    first, last = records.agg(F.min("arrdate"), F.max("arrdate")).first()
+    first, last = by_code.where("arrived > 0").agg(F.min("on"), F.max("on")).first()
     if first is None:
         first, last = 0, -1
     # Days without movement join as zeros; departures after the last day are left out.

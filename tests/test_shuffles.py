@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from portolan import jobs
+from portolan.plans.analysis import visitors_present_by_day
 
 
 def plan(df, capsys) -> str:
@@ -14,3 +15,9 @@ def plan(df, capsys) -> str:
 def test_latest_records_take_one_shuffle(spark, data_dir, capsys):
     found = plan(jobs.latest_record_per_cicid(spark, f"{data_dir}/sf0.001"), capsys)
     assert found.count("Exchange ") == 1
+
+
+def test_records_are_counted_once_for_days_and_range(spark, capsys):
+    records = spark.createDataFrame([(5, 7, "NY"), (6, None, "CA")], "arrdate int, depdate int, i94addr string")
+    lists = spark.createDataFrame([("i94addrl", "NY", "New York")], "list_name string, code string, label string")
+    assert "InMemoryTableScan" in plan(visitors_present_by_day(records, lists), capsys)
