@@ -17,6 +17,11 @@ def test_latest_records_take_one_shuffle(spark, data_dir, capsys):
     assert found.count("Exchange ") == 1
 
 
+def test_corrections_take_one_shuffle(spark, data_dir, capsys):
+    found = plan(jobs.record_corrections(spark, f"{data_dir}/sf0.001"), capsys)
+    assert found.count("Exchange ") == 1
+
+
 def test_records_are_counted_once_for_days_and_range(spark, capsys):
     records = spark.createDataFrame([(5, 7, "NY"), (6, None, "CA")], "arrdate int, depdate int, i94addr string")
     lists = spark.createDataFrame([("i94addrl", "NY", "New York")], "list_name string, code string, label string")
