@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from portolan import jobs
+from portolan.operators.clean import distinct_rows
 from portolan.plans.analysis import visitors_present_by_day
 
 
@@ -12,6 +15,13 @@ def plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def test_rows_are_dealt_before_repeats_are_collected(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (1, None)], "n int, word string")
+    assert sorted(distinct_rows(rows).collect(), key=str) == sorted({(1, "a"), (None, "a"), (1, None)}, key=str)
+    steps = re.findall("Aggregate|Exchange", plan(distinct_rows(rows), capsys))
+    assert steps.count("Exchange") == 1 and steps[-1] == "Exchange"
+
+
 def test_latest_records_take_one_shuffle(spark, data_dir, capsys):
     found = plan(jobs.latest_record_per_cicid(spark, f"{data_dir}/sf0.001"), capsys)
     assert found.count("Exchange ") == 1
