@@ -16,7 +16,7 @@ from portolan.functions.dates import sas_date
 from portolan.streaming.common import (
     any_of,
     merge_batches,
-    null_safe_equal,
+    not_stored_yet,
     read_arrivals_stream,
     read_batches,
     run_until_caught_up,
@@ -25,7 +25,6 @@ from portolan.streaming.common import (
 
 TRIPLES = "day_port_admissions"
 DELTAS = "day_port_count_deltas"
-KEY = ("arrival_date", "i94port", "cicid")
 TRIPLES_SCHEMA = "arrival_date date, i94port string, cicid bigint, arrival_month string"
 DELTAS_SCHEMA = "arrival_date date, i94port string, added bigint"
 
@@ -36,7 +35,6 @@ def _triples(batch: DataFrame) -> DataFrame:
         batch.where(F.col("arrdate").isNotNull())
         .select(date.alias("arrival_date"), "i94port", "cicid")
         .withColumn("arrival_month", F.date_format("arrival_date", "yyyy-MM"))
-        .distinct()
     )
 
 
@@ -48,8 +46,7 @@ def count_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     months = [r.arrival_month for r in triples.select("arrival_month").distinct().collect()]
     in_months = any_of([F.col("arrival_month").eqNullSafe(F.lit(m)) for m in months])
     prior = read_batches(spark, root, TRIPLES, TRIPLES_SCHEMA, before=batch_id).where(in_months)
-    fresh = triples.join(prior, null_safe_equal(triples, prior, ("arrival_month", *KEY)), "left_anti")
-    stored = write_batch(fresh, root, TRIPLES, batch_id, ("arrival_month",))
+    stored = write_batch(not_stored_yet(triples, prior), root, TRIPLES, batch_id, ("arrival_month",))
     deltas = stored.groupBy("arrival_date", "i94port").agg(F.count(F.lit(1)).alias("added"))
     write_batch(deltas, root, DELTAS, batch_id)
 
