@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from portolan import jobs
 from portolan.operators.clean import distinct_rows
+from portolan.plans import warehouse
 from portolan.plans.analysis import visitors_present_by_day
+from portolan.sources.releases import StoredTables
+from portolan.sources.tables import Sources
 
 
 def plan(df, capsys) -> str:
@@ -36,3 +41,17 @@ def test_records_are_counted_once_for_days_and_range(spark, capsys):
     records = spark.createDataFrame([(5, 7, "NY"), (6, None, "CA")], "arrdate int, depdate int, i94addr string")
     lists = spark.createDataFrame([("i94addrl", "NY", "New York")], "list_name string, code string, label string")
     assert "InMemoryTableScan" in plan(visitors_present_by_day(records, lists), capsys)
+
+
+def test_a_warehouse_stores_arrivals_after_one_shuffle(spark, data_dir, tmp_path, capsys, monkeypatch):
+    stored = []
+
+    def stop_at_first(self, name, df, *parts):
+        stored.append((name, df))
+        raise InterruptedError
+
+    monkeypatch.setattr(StoredTables, "replace", stop_at_first)
+    with pytest.raises(InterruptedError):
+        warehouse.store_star(Sources(spark, f"{data_dir}/sf0.001"), str(tmp_path))
+    [(name, arrivals)] = stored
+    assert name == warehouse.STAGED and plan(arrivals, capsys).count("Exchange ") == 1
