@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from portolan.llm.lines import repeated_lines, without_repeated_lines
+from pyspark.sql import functions as F
+
+from portolan.llm import lines as line_removal
+from portolan.llm.lines import repeated_lines, sketch, without_repeated_lines
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -68,3 +71,18 @@ def test_lines_without_company_are_not_stored_per_bucket(spark, monkeypatch):
     monkeypatch.setattr(type(docs), "checkpoint", counted)
     assert repeated_lines(docs).count() == 0
     assert max(stored) == 40
+
+
+def test_pairs_of_short_words_bring_no_lines_together(spark):
+    # Made-up lines: other long words, but the same short ones between them.
+    lines = [" of the in a to ".join(f"{name}{n}first {name}{n}second {name}{n}third" for n in range(8)) for name in ("harbour", "mountain")]
+    one, other = (set(r.hashes) for r in documents(spark, lines).select(sketch(F.col("text")).alias("hashes")).collect())
+    assert len(one) == len(other) == 12 and not one & other
+
+
+def test_many_removed_lines_give_the_same_texts(spark, monkeypatch):
+    docs = documents(spark, [f"{sentence(n % 5, 30)}\nline {n}" for n in range(20)] + [None])
+    found = without_repeated_lines(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(line_removal, "_BROADCAST_LINES", 0)
+    assert without_repeated_lines(docs).orderBy("doc_id").collect() == found
+    assert sum(r.lines_removed for r in found) == 15
