@@ -32,6 +32,11 @@ def test_latest_records_take_one_shuffle(spark, data_dir, capsys):
     assert found.count("Exchange ") == 1
 
 
+def test_latest_records_are_not_sorted_before_the_shuffle(spark, data_dir, capsys):
+    found = plan(jobs.latest_record_per_cicid(spark, f"{data_dir}/sf0.001"), capsys)
+    assert "Sort" in found and "Sort" not in found.split("Exchange ")[-1]
+
+
 def test_corrections_take_one_shuffle(spark, data_dir, capsys):
     found = plan(jobs.record_corrections(spark, f"{data_dir}/sf0.001"), capsys)
     assert found.count("Exchange ") == 1
