@@ -25,6 +25,7 @@ from portolan.plans.staging import (
     stage_airports,
     stage_arrivals,
     stage_arrivals_incremental,
+    stage_arrivals_incremental_with_repeats,
     stage_demographics,
     stage_temperatures,
 )
@@ -136,7 +137,7 @@ def check_refreshed(sources: Sources, root: str) -> DataFrame:
 
 def _latest(df: DataFrame) -> DataFrame:
     rest = [c for c in df.columns if c not in ("cicid", *EXTRACT)]
-    return first_per_key(df, ["cicid"], [*EXTRACT, *rest], descending=EXTRACT)
+    return first_per_key(df.repartition("cicid"), ["cicid"], [*EXTRACT, *rest], descending=EXTRACT)
 
 
 def merge_month(sources: Sources, root: str, name: str, year: int, month: int) -> None:
@@ -147,14 +148,15 @@ def merge_month(sources: Sources, root: str, name: str, year: int, month: int) -
     The table is partitioned by extract month. Only the month itself and stored months that
     hold an incoming id are rewritten; a scan of the id column finds them. The new files are
     published together at the end, so a merge that stops half-way changes nothing, and
-    repeating it gives the same table."""
+    repeating it gives the same table. Choosing one row per id also drops exact repeats, so
+    whole rows are shuffled once, and only ids to find the months."""
     spark = sources.spark
-    incoming = stage_arrivals_incremental(extract_rows(sources.arrivals, year, month))
+    incoming = stage_arrivals_incremental_with_repeats(extract_rows(sources.arrivals, year, month))
     parts = published_parts(spark, root, name, EXTRACT)
     touched: Parts = {}
     if parts:
         stored = read_parts(spark, root, name, EXTRACT, parts).select("cicid", *EXTRACT)
-        held = stored.join(incoming.select("cicid"), "cicid", "left_semi").select(*EXTRACT).distinct().collect()
+        held = stored.join(incoming.select("cicid").hint("shuffle_hash"), "cicid", "left_semi").select(*EXTRACT).distinct().collect()
         touched = {part: parts[part] for part in {tuple(row) for row in held} | {(year, month)} if part in parts}
     if touched:
         current = read_parts(spark, root, name, EXTRACT, touched)

@@ -8,7 +8,7 @@ import pytest
 
 from portolan import jobs
 from portolan.operators.clean import distinct_rows
-from portolan.plans import warehouse
+from portolan.plans import refresh, warehouse
 from portolan.plans.analysis import visitors_present_by_day
 from portolan.sources.releases import StoredTables
 from portolan.sources.tables import Sources
@@ -37,6 +37,13 @@ def test_latest_records_are_not_sorted_before_the_shuffle(spark, data_dir, capsy
     assert "Sort" in found and "Sort" not in found.split("Exchange ")[-1]
 
 
+def test_a_merged_month_is_shuffled_once(spark, data_dir, tmp_path, capsys, monkeypatch):
+    merged = []
+    monkeypatch.setattr(refresh, "replace_parts", lambda df, *_: merged.append(df))
+    refresh.merge_month(Sources(spark, f"{data_dir}/sf0.001"), str(tmp_path), "arrivals", 2016, 4)
+    assert plan(merged[0], capsys).count("Exchange ") == 1
+
+
 def test_corrections_take_one_shuffle(spark, data_dir, capsys):
     found = plan(jobs.record_corrections(spark, f"{data_dir}/sf0.001"), capsys)
     assert found.count("Exchange ") == 1
