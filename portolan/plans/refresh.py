@@ -29,8 +29,9 @@ from portolan.plans.staging import (
     stage_demographics,
     stage_temperatures,
 )
+from portolan.plans.star import write_and_read
 from portolan.plans.warehouse import DECLARED_COLUMNS, EXTRACT, GROWING, STATIC, check_warehouse
-from portolan.session import table_path
+from portolan.session import new_work_dir, table_path
 from portolan.sources.store import read_stored, sink_parquet, table_exists
 from portolan.sources.tables import Sources
 from portolan.sources.versions import Parts, published_parts, read_parts, replace_parts
@@ -123,7 +124,9 @@ def stored_fact(spark, root: str) -> DataFrame:
 def check_refreshed(sources: Sources, root: str) -> DataFrame:
     """The warehouse's checks over the star stored under ``root``, and for each extract month
     whether the fact has as many rows of it as the staged arrivals."""
-    staged = stage_arrivals(sources.arrivals)
+    # Two checks count the staged rows; stored with the columns they need, these are cleaned once.
+    counted = stage_arrivals(sources.arrivals).select("cicid", *EXTRACT)
+    staged = write_and_read(counted, table_path(new_work_dir(sources.spark, "checks"), "staged_arrivals"))
     tables = {name: read_stored(sources.spark, root, name) for name in DECLARED_COLUMNS}
     sides = stored_fact(sources.spark, root).select(*EXTRACT, F.lit(1).alias("n")), staged.where("cicid is not null").select(*EXTRACT, F.lit(-1).alias("n"))
     by_month = sides[0].unionByName(sides[1]).groupBy(*EXTRACT).agg(F.sum("n").cast("bigint").alias("observed"))

@@ -44,6 +44,16 @@ def test_a_merged_month_is_shuffled_once(spark, data_dir, tmp_path, capsys, monk
     assert plan(merged[0], capsys).count("Exchange ") == 1
 
 
+def test_refresh_checks_clean_arrivals_once(spark, data_dir, capsys, monkeypatch):
+    def empty(session, root, name):
+        return session.createDataFrame([], warehouse.FACT_SCHEMA if name == "immigration" else warehouse.schema_of(warehouse.DECLARED_COLUMNS[name]))
+
+    monkeypatch.setattr(refresh, "read_stored", empty)
+    checks = refresh.check_refreshed(Sources(spark, f"{data_dir}/sf0.001"), "unused")
+    # No whole rows are left to be shuffled when the checks run.
+    assert "admnum" not in plan(checks, capsys)
+
+
 def test_corrections_take_one_shuffle(spark, data_dir, capsys):
     found = plan(jobs.record_corrections(spark, f"{data_dir}/sf0.001"), capsys)
     assert found.count("Exchange ") == 1
