Read each month once when it is merged (upsert_arrivals_by_cicid)

Symptom: Merging a month scanned all arrivals twice, every column both times, and read back what it had just written.
Evidence: The scan for ids kept all 25 columns, as the filter for empty rows needs them. 313,438 arrivals took 11,364,682 rows read, 63 exchanges and 3,493 task seconds a GB.
Fix: The month's rows are kept on disk between finding their ids and merging them. Written months are told from their folders, not from their rows.
Effect: at 1 GB of input CPU 2167 -> 1938 s, shuffle 8.87 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 24.70 -> 16.86 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 8702 -> 8361 s, shuffle 53.16 -> 53.16 GB, spill 0.00 -> 0.00 GB, read 147.63 -> 100.95 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1888 -> 1891 s, shuffle 8.84 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 24.62 -> 16.80 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,15 +157,21 @@ def merge_month(sources: Sources, root: str, name: str, year: int, month: int) -
     spark = sources.spark
     incoming = stage_arrivals_incremental_with_repeats(extract_rows(sources.arrivals, year, month))
     parts = published_parts(spark, root, name, EXTRACT)
-    touched: Parts = {}
-    if parts:
+    if not parts:
+        replace_parts(_latest(incoming), root, name, EXTRACT)
+        return
+    # Read for its ids and again for its rows; on disk, as a month may outgrow memory.
+    incoming.persist(StorageLevel.DISK_ONLY)
+    try:
         stored = read_parts(spark, root, name, EXTRACT, parts).select("cicid", *EXTRACT)
         held = stored.join(incoming.select("cicid").hint("shuffle_hash"), "cicid", "left_semi").select(*EXTRACT).distinct().collect()
-        touched = {part: parts[part] for part in {tuple(row) for row in held} | {(year, month)} if part in parts}
-    if touched:
-        current = read_parts(spark, root, name, EXTRACT, touched)
-        incoming = current.select(*incoming.columns).unionByName(incoming)
-    replace_parts(_latest(incoming), root, name, EXTRACT, touched)
+        touched: Parts = {part: parts[part] for part in {tuple(row) for row in held} | {(year, month)} if part in parts}
+        rows = incoming
+        if touched:
+            rows = read_parts(spark, root, name, EXTRACT, touched).select(*incoming.columns).unionByName(incoming)
+        replace_parts(_latest(rows), root, name, EXTRACT, touched)
+    finally:
+        incoming.unpersist()
 
 
 def merge_all_months(sources: Sources, root: str, name: str) -> list[tuple[int, int]]:

@@ -39,3 +39,29 @@ def test_merge_survives_a_stop_and_leaves_other_months_alone(spark, data_dir, tm
     expected = jobs.latest_record_per_cicid(spark, folder)
     assert stored.columns == expected.columns
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_a_merge_scans_the_arrivals_once(spark, data_dir, tmp_path, monkeypatch):
+    sources, root = Sources(spark, f"{data_dir}/sf0.001"), str(tmp_path)
+    first, second = refresh.extract_months(sources.arrivals)[:2]
+    refresh.merge_month(sources, root, "arrivals", *first)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    month = refresh.extract_rows(sources.arrivals, *second)
+    monkeypatch.setattr(refresh, "extract_rows", lambda *_: month.mapInArrow(counted, month.schema))
+    refresh.merge_month(sources, root, "arrivals", *second)
+    assert read.value == month.count()
+
+
+def test_stored_parts_are_named_without_reading_rows(spark, tmp_path):
+    # Rows made up for the test: an id is missing in one part.
+    rows = spark.createDataFrame([(1, 2016, 4), (None, 2016, 4), (2, 2016, 11)], "cicid bigint, i94yr int, i94mon int")
+    versions.replace_parts(rows, str(tmp_path), "t", refresh.EXTRACT)
+    assert versions.published_parts(spark, str(tmp_path), "t", refresh.EXTRACT).keys() == {(2016, 4), (2016, 11)}
+    versions.replace_parts(rows.limit(0), str(tmp_path), "t", refresh.EXTRACT, [(2016, 4)])
+    assert versions.published_parts(spark, str(tmp_path), "t", refresh.EXTRACT).keys() == {(2016, 11)}
